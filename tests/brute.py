@@ -154,3 +154,53 @@ def components(rows):
     for i in ids:
         groups.setdefault(find(i), []).append(i)
     return {i: (min(g), len(g)) for g in groups.values() for i in g}
+
+
+def playlist_items(pages: pd.DataFrame) -> list[dict]:
+    chosen = {}
+    for r in pages.itertuples(index=False):
+        if na(r.status) == 200 and ((r.playlist_id, int(r.page)) not in chosen
+                                    or chosen[(r.playlist_id, int(r.page))][0] < r.seq):
+            chosen[(r.playlist_id, int(r.page))] = (int(r.seq), na(r.body))
+    rows = []
+    for pid in {k[0] for k in chosen}:
+        p = 1
+        while (pid, p) in chosen:
+            seq, body = chosen[(pid, p)]
+            j = parse(body)
+            if j is None:
+                break
+            items = j.get("items") if isinstance(j, dict) else None
+            for i, it in enumerate(items or [], 1):
+                rows.append(dict(playlist_id=pid, page=p, pos=i, seq=seq, track=get(it, "track")))
+            if get(j, "next") is None:
+                break
+            p += 1
+    return rows
+
+
+def flat_row(r: dict) -> dict:
+    t = r["track"]
+    album = get(t, "album")
+
+    def joined(arr, f=None, missing=None):
+        if not isinstance(arr, list):
+            return ""
+        vals = [(get(x, f) if f else x) for x in arr]
+        vals = [missing if v is None and missing is not None else v for v in vals]
+        return ", ".join(v for v in vals if v is not None)
+
+    images = get(album, "images")
+    urls = get(album, "external_urls")
+    return dict(
+        playlist_id=r["playlist_id"], page=r["page"], pos=r["pos"], id=get(t, "id"), name=get(t, "name"),
+        duration_ms=get(t, "duration_ms"), explicit=get(t, "explicit"), popularity=get(t, "popularity"),
+        artists=joined(get(t, "artists"), "name", "Unknown Artist"),
+        available_markets=joined(get(t, "available_markets")),
+        album_name=get(album, "name"), album_release_date=get(album, "release_date"),
+        album_album_type=get(album, "album_type"),
+        album_images=None if images is None else "; ".join(
+            json.dumps(x, separators=(",", ":"), ensure_ascii=False) for x in images),
+        album_external_urls=None if urls is None else ", ".join(f"{k}: {v}" for k, v in urls.items()),
+        external_id_isrc=get(t, "external_ids", "isrc") or "" if get(t, "external_ids", "isrc") is not None else "",
+        spotify_url=get(t, "external_urls", "spotify") if get(t, "external_urls", "spotify") is not None else "")

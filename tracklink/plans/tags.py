@@ -18,6 +18,7 @@ from tracklink.functions.text import is_present
 from tracklink.operators.components import connected_components, star_edges
 from tracklink.operators.dedup import blank, dedup_cascade_stages, folded_pair_key, merge_dedup
 from tracklink.operators.ordering import dense_position
+from tracklink.operators.paging import walked
 from tracklink.operators.stats import field_coverage, stage_counts
 from tracklink.sources.responses import TAG_TRACKS_BODY, TOP_TAGS_BODY, parse_body, parses_json
 from tracklink.sources.tables import read_table
@@ -47,21 +48,7 @@ def usable_tag_pages(pages: DataFrame) -> DataFrame:
 
 def walked_pages(chosen: DataFrame) -> DataFrame:
     """The pages each walk reads: consecutive from 1 up to a gap or the first empty page."""
-    keys = ["harvest_id", "tag"]
-    meta = chosen.select(*keys, "page", "n_tracks")
-    nxt = meta.select(*keys, (F.col("page") - 1).alias("page"))
-    # Pages whose successor is missing: the first such page (or a missing page 1) ends the walk.
-    before_gap = meta.join(nxt, keys + ["page"], "left_anti")
-    bounds = meta.groupBy(*keys).agg(
-        F.min("page").alias("first_page"),
-        F.min(F.when(F.col("n_tracks") == 0, F.col("page"))).alias("first_empty"))
-    gaps = before_gap.groupBy(*keys).agg(F.min("page").alias("last_before_gap"))
-    limits = bounds.join(gaps, keys, "left").select(
-        *keys,
-        F.when(F.col("first_page") == 1,
-               F.least(F.col("last_before_gap"), F.coalesce(F.col("first_empty"), F.col("last_before_gap"))))
-        .alias("last_page"))
-    return chosen.join(limits, keys).filter(F.col("page") <= F.col("last_page")).drop("last_page")
+    return walked(chosen, ["harvest_id", "tag"], "page", F.col("n_tracks") == 0)
 
 
 def track_rows_from_pages(walked: DataFrame) -> DataFrame:
