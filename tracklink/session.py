@@ -56,6 +56,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df):
+    """Checkpoint ``df`` into the session's shared checkpoint folder, cutting its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``spark.tracklink.output.dir``, else beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
