@@ -1,0 +1,52 @@
+"""Dataset archives: CSV members of zip files ingested as one table with archive and member names.
+
+Archives are read with the ``binaryFile`` source, one row per archive, so work is spread by archive and
+each archive is opened by one task (Spark's binary files are limited to 2 GB each). Every CSV member is
+parsed with its header; rows come out in batches, never as a whole archive at once.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import zipfile
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from tracklink.session import ship_package
+
+ROWS_PER_BATCH = 20_000
+
+
+def zip_csv_scan(spark: SparkSession, path: str, columns: Sequence[str], member_suffix: str = ".csv") -> DataFrame:
+    """(archive, member, row_no, *columns) for every row of every CSV member of the zip files at ``path``.
+
+    Values are text as written; a column missing from a member's header is NULL.
+    """
+    ship_package(spark)
+    columns = list(columns)
+    names = ["archive", "member", "row_no", *columns]
+    schema = "archive string, member string, row_no bigint, " + ", ".join(f"`{c}` string" for c in columns)
+
+    def extract(batches):
+        for pdf in batches:
+            for archive, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        if info.is_dir() or not info.filename.endswith(member_suffix):
+                            continue
+                        with zf.open(info) as raw:
+                            reader = csv.DictReader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
+                            rows = []
+                            for i, record in enumerate(reader, 1):
+                                rows.append((archive, info.filename, i, *[record.get(c) for c in columns]))
+                                if len(rows) >= ROWS_PER_BATCH:
+                                    yield pd.DataFrame(rows, columns=names)
+                                    rows = []
+                            if rows:
+                                yield pd.DataFrame(rows, columns=names)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
+    return files.mapInPandas(extract, schema)

@@ -13,13 +13,13 @@ CHART_ROWS = ("line_no bigint, chart_week string, current_week string, title str
               "last_week string, peak_pos string, wks_on_chart string")
 
 # Landed API responses: one row per request, JSON body as text.
-TAG_PAGES = "seq bigint, harvest_id string, tag string, page int, status int, fetched_at timestamp, body string"
-TOP_TAG_PAGES = "seq bigint, status int, fetched_at timestamp, body string"
-PLAYLIST_PAGES = "seq bigint, playlist_id string, page int, status int, fetched_at timestamp, body string"
-TRACK_CALLS = "seq bigint, mbid string, status int, fetched_at timestamp, body string"
-RECORDING_CALLS = "seq bigint, request_key string, status int, fetched_at timestamp, body string"
-SEARCH_CALLS = "seq bigint, artist string, track string, status int, fetched_at timestamp, body string"
-FEATURE_CALLS = "seq bigint, level string, batch_key string, status int, fetched_at timestamp, body string"
+TAG_PAGES = "seq bigint, harvest_id string, tag string, page int, status int, fetched_at timestamp_ntz, body string"
+TOP_TAG_PAGES = "seq bigint, status int, fetched_at timestamp_ntz, body string"
+PLAYLIST_PAGES = "seq bigint, playlist_id string, page int, status int, fetched_at timestamp_ntz, body string"
+TRACK_CALLS = "seq bigint, mbid string, status int, fetched_at timestamp_ntz, body string"
+RECORDING_CALLS = "seq bigint, request_key string, status int, fetched_at timestamp_ntz, body string"
+SEARCH_CALLS = "seq bigint, artist string, track string, status int, fetched_at timestamp_ntz, body string"
+FEATURE_CALLS = "seq bigint, level string, batch_key string, status int, fetched_at timestamp_ntz, body string"
 
 SCHEMAS = {
     "chart_rows": CHART_ROWS,
