@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklink.session import materialize
+
 
 def walk_limits(meta: DataFrame, keys: Sequence[str], page: str, ends_walk: Column) -> DataFrame:
     """(keys, last_page) of each key's walk over its usable pages ``meta`` (one row per page).
@@ -32,6 +34,11 @@ def walk_limits(meta: DataFrame, keys: Sequence[str], page: str, ends_walk: Colu
 
 
 def walked(pages: DataFrame, keys: Sequence[str], page: str, ends_walk: Column) -> DataFrame:
-    """The rows of ``pages`` (usable pages, one per key and page) that the walk reads."""
+    """The rows of ``pages`` (usable pages, one per key and page) that the walk reads.
+
+    ``pages`` should be narrow page metadata: it is checkpointed once, because the walk reads it three
+    times (pages, their successors, and the final filter).
+    """
+    pages = materialize(pages)
     limits = walk_limits(pages, keys, page, ends_walk)
     return (pages.join(limits, list(keys)).filter(F.col(page) <= F.col("last_page")).drop("last_page"))

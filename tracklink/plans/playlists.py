@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracklink.functions.nested import join_array, join_map, join_objects, with_default
 from tracklink.functions.text import normalize_columns
 from tracklink.operators.paging import walked
-from tracklink.sources.responses import PLAYLIST_BODY, latest_by_seq, parse_body, parses_json
+from tracklink.sources.responses import PLAYLIST_BODY, latest_flags, parse_body, parses_json, with_bodies
 from tracklink.sources.tables import read_table
 
 KEY = ("playlist_id", "page", "pos")
@@ -28,11 +28,19 @@ def playlist_pages_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walked_playlist_pages(pages: DataFrame) -> DataFrame:
-    """Walked pages of every playlist with their parsed body."""
-    chosen = latest_by_seq(pages.filter(F.col("status") == 200), ["playlist_id", "page"], ["seq", "body"])
-    parsed = chosen.filter(parses_json(F.col("body")) & (F.col("page") >= 1)).select(
-        "playlist_id", "page", "seq", parse_body(F.col("body"), PLAYLIST_BODY).alias("j"))
-    return walked(parsed, ["playlist_id"], "page", F.col("j.next").isNull())
+    """Walked pages of every playlist with their parsed body.
+
+    The latest status-200 response of each page is chosen on two flags computed in the same pass
+    (parsable, last page); the walk runs on that narrow table and only the walked pages' bodies are
+    fetched again and parsed.
+    """
+    body = F.col("body")
+    ok = pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
+    chosen = latest_flags(ok, ["playlist_id", "page"], {
+        "usable": parses_json(body), "last": parse_body(body, PLAYLIST_BODY).getField("next").isNull()})
+    steps = walked(chosen.filter(F.col("usable")), ["playlist_id"], "page", F.col("last"))
+    return with_bodies(steps.select("playlist_id", "page", "seq"), pages).select(
+        "playlist_id", "page", "seq", parse_body(body, PLAYLIST_BODY).alias("j"))
 
 
 def item_rows(walked_pages: DataFrame) -> DataFrame:

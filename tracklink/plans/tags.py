@@ -20,7 +20,8 @@ from tracklink.operators.dedup import blank, dedup_cascade_stages, folded_pair_k
 from tracklink.operators.ordering import dense_position
 from tracklink.operators.paging import walked
 from tracklink.operators.stats import field_coverage, stage_counts
-from tracklink.sources.responses import TAG_TRACKS_BODY, TOP_TAGS_BODY, parse_body, parses_json
+from tracklink.sources.responses import (TAG_TRACKS_BODY, TOP_TAGS_BODY, latest_flags, parse_body, parses_json,
+                                         with_bodies)
 from tracklink.sources.tables import read_table
 
 TRACK_ROW_COLUMNS = ("harvest_id", "tag", "page", "pos", "seq", "ord", "name", "mbid", "url", "artist_name",
@@ -35,15 +36,14 @@ def _attr(col: Column, field: str) -> Column:
 
 
 def usable_tag_pages(pages: DataFrame) -> DataFrame:
-    """Per (harvest_id, tag, page) the usable response with the highest seq, with its parsed tracks."""
-    parsed = pages.select("seq", "harvest_id", "tag", "page", "status",
-                          parse_body(F.col("body"), TAG_TRACKS_BODY).alias("j"))
-    usable = parsed.filter((F.col("status") == 200) & F.col("j.tracks.track").isNotNull() & (F.col("page") >= 1))
-    packed = F.struct(F.col("seq"), F.col("j.tracks.track").alias("tracks"),
-                      _attr(F.col("j.tracks"), "totalPages").alias("total_pages"))
-    return (usable.groupBy("harvest_id", "tag", "page").agg(F.max_by(packed, F.col("seq")).alias("p"))
-            .select("harvest_id", "tag", "page", "p.seq", "p.tracks", "p.total_pages",
-                    F.size("p.tracks").alias("n_tracks")))
+    """Per (harvest_id, tag, page) the usable response with the highest seq: its seq, track count and
+    advertised page count (fixed-width values, so the choice is a hash aggregate)."""
+    j = parse_body(F.col("body"), TAG_TRACKS_BODY)
+    usable = pages.filter((F.col("status") == 200) & (F.col("page") >= 1)).select(
+        "seq", "harvest_id", "tag", "page", j.getField("tracks").alias("tracks")).filter(
+        F.col("tracks.track").isNotNull())
+    return latest_flags(usable, ["harvest_id", "tag", "page"], {
+        "n_tracks": F.size("tracks.track"), "total_pages": whole_number(_attr(F.col("tracks"), "totalPages"))})
 
 
 def walked_pages(chosen: DataFrame) -> DataFrame:
@@ -51,9 +51,11 @@ def walked_pages(chosen: DataFrame) -> DataFrame:
     return walked(chosen, ["harvest_id", "tag"], "page", F.col("n_tracks") == 0)
 
 
-def track_rows_from_pages(walked: DataFrame) -> DataFrame:
+def track_rows_from_pages(walked: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per listed track of the walked pages, with its 1-based place within the walk."""
-    rows = walked.select("harvest_id", "tag", "page", "seq", F.posexplode("tracks").alias("pos0", "t"))
+    tracks = parse_body(F.col("body"), TAG_TRACKS_BODY).getField("tracks").getField("track")
+    rows = with_bodies(walked.select("harvest_id", "tag", "page", "seq"), pages).select(
+        "harvest_id", "tag", "page", "seq", F.posexplode(tracks).alias("pos0", "t"))
     rows = rows.select(
         "harvest_id", "tag", "page", (F.col("pos0") + 1).cast("int").alias("pos"), "seq",
         F.col("t.name").alias("name"), F.col("t.mbid").alias("mbid"), F.col("t.url").alias("url"),
@@ -67,7 +69,7 @@ def track_rows_from_pages(walked: DataFrame) -> DataFrame:
 
 
 def tag_track_rows_of(pages: DataFrame) -> DataFrame:
-    return track_rows_from_pages(walked_pages(usable_tag_pages(pages)))
+    return track_rows_from_pages(walked_pages(usable_tag_pages(pages)), pages)
 
 
 def tag_pages_table(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +192,7 @@ def page_stats(pages: DataFrame) -> DataFrame:
     chosen = usable_tag_pages(pages)
     walked = walked_pages(chosen)
     per_tag = walked.groupBy(*keys).agg(F.count(F.lit(1)).alias("pages"), F.sum("n_tracks").alias("tracks"))
-    first = chosen.filter(F.col("page") == 1).select(*keys, whole_number(F.col("total_pages")).alias("total_pages"))
+    first = chosen.filter(F.col("page") == 1).select(*keys, "total_pages")
     all_tags = pages.select(*keys).distinct()
     tag_level = (all_tags.join(per_tag, keys, "left").join(first, keys, "left")
                  .select(F.lit("tag").alias("level"), *keys,
@@ -228,7 +230,7 @@ def resume_plan(pages: DataFrame) -> DataFrame:
     out = failures.join(last, keys, "left")
     done = F.coalesce(F.col("pages_done"), F.lit(0))
     finished = F.coalesce(F.col("ended_empty"), F.lit(False)) | F.coalesce(
-        done >= whole_number(F.col("last_total")), F.lit(False))
+        done >= F.col("last_total"), F.lit(False))
     return out.select(*keys, done.cast("int").alias("pages_done"), finished.alias("finished"),
                       F.when(~finished, done + 1).cast("int").alias("next_page"),
                       F.col("failed_attempts").cast("bigint"))

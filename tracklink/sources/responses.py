@@ -52,3 +52,20 @@ def latest_by_seq(df: DataFrame, keys: Sequence[str], keep: Sequence[str], order
     packed = F.struct(*[F.col(c) for c in keep])
     return (df.groupBy(*keys).agg(F.max_by(packed, F.col(order)).alias("__latest"))
             .select(*keys, "__latest.*"))
+
+
+def latest_flags(df: DataFrame, keys: Sequence[str], flags: dict[str, Column], order: str = "seq") -> DataFrame:
+    """For each key, ``order`` and the fixed-width ``flags`` of the row with the highest ``order``.
+
+    One ``max_by`` per flag (``order`` is unique, so all pick the same row). Unlike :func:`latest_by_seq`
+    over a body, every aggregation buffer is a primitive value, so Spark uses a hash aggregate with a
+    map-side partial step and never sorts response bodies. Fetch the chosen bodies afterwards with
+    :func:`with_bodies`.
+    """
+    aggs = [F.max(order).alias(order)] + [F.max_by(c, F.col(order)).alias(n) for n, c in flags.items()]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def with_bodies(chosen: DataFrame, responses: DataFrame, order: str = "seq") -> DataFrame:
+    """Attach each chosen response's body, joined on its unique ``order`` value."""
+    return chosen.join(responses.select(order, "body"), order)
