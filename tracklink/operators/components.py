@@ -36,6 +36,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(to_min.unionByName(self_to_min))
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal: one full outer join, stopped at the first difference."""
+    left = a.select("u", "v", F.lit(True).alias("__a"))
+    right = b.select("u", "v", F.lit(True).alias("__b"))
+    diff = left.join(right, ["u", "v"], "full_outer").filter(F.col("__a").isNull() | F.col("__b").isNull())
+    return diff.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns ``u``, ``v``; long ids).
 
@@ -45,9 +53,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = _symmetric(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        stable = _same_edges(current, nxt)
         current = nxt
-        if changed == 0:
+        if stable:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -20,6 +20,7 @@ from tracklink.operators.dedup import blank, dedup_cascade_stages, folded_pair_k
 from tracklink.operators.ordering import dense_position
 from tracklink.operators.paging import walked
 from tracklink.operators.stats import field_coverage, stage_counts
+from tracklink.session import materialize
 from tracklink.sources.responses import (TAG_TRACKS_BODY, TOP_TAGS_BODY, latest_flags, parse_body, parses_json,
                                          with_bodies)
 from tracklink.sources.tables import read_table
@@ -243,7 +244,9 @@ def harvest_resume_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def identity_components(rows: DataFrame) -> DataFrame:
     """Rows grouped into recordings by any shared url, mbid or folded (name, artist_name), transitively."""
-    nodes = rows.select((F.col("seq") * 1000 + F.col("pos")).alias("row_id"), "url", "mbid", "name", "artist_name")
+    # Read four times (three star-edge keys and the labelling): checkpointed once.
+    nodes = materialize(rows.select((F.col("seq") * 1000 + F.col("pos")).alias("row_id"), "url", "mbid", "name",
+                                    "artist_name"))
     both_named = is_present(F.col("name")) & is_present(F.col("artist_name"))
     edges = (star_edges(nodes, "row_id", F.when(is_present(F.col("url")), F.col("url")))
              .unionByName(star_edges(nodes, "row_id", F.when(is_present(F.col("mbid")), F.col("mbid"))))
