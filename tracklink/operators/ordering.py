@@ -1,4 +1,4 @@
-"""Order-sensitive operators: global dense positions, first positions, per-group top n.
+"""Order-sensitive operators: global dense positions and first positions.
 
 A dense position over a global order is computed without an unpartitioned window: the rows are
 range-partitioned and sorted, each row takes ``monotonically_increasing_id`` (partition id in the
@@ -44,13 +44,6 @@ def dense_position(df: DataFrame, order: Sequence[Column], name: str = "position
     return out.withColumn(name, pos.cast("bigint")).drop(mid, "__part", "__off")
 
 
-def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
-                    name: str = "n") -> DataFrame:
-    """First ``n`` rows of each group in ``order``, numbered from 1 (a per-key window limit)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint")).filter(F.col(name) <= n)
-
-
 def first_position(df: DataFrame, key: str, position: str = "position") -> DataFrame:
     """Smallest position and row count of each key value (NULL is one value)."""
     return df.groupBy(key).agg(F.min(position).alias("first_pos"), F.count(F.lit(1)).alias("songs"))
