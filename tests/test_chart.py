@@ -16,6 +16,7 @@ ORACLES = [
     (chart.chart_sorted_snapshot, chart.CHART_SORTED_SNAPSHOT_SQL),
     (chart.performer_first_position, chart.PERFORMER_FIRST_POSITION_SQL),
     (chart.chart_column_profile, chart.CHART_COLUMN_PROFILE_SQL),
+    (chart.chart_song_history, chart.CHART_SONG_HISTORY_SQL),
 ]
 
 

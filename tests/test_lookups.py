@@ -81,3 +81,17 @@ def test_search_keys_are_form_encoded(spark, small):
     for r in lookups.search_request_keys(spark, small).collect():
         assert r.query == f"track:{r.track} artist:{r.artist}"
         assert r.encoded == quote_plus(r.query, safe="*")
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_enrichment_by_isrc_keeps_every_item_once(spark, request, which):
+    from tracklink.plans import playlists
+    root = request.getfixturevalue(which)
+    items = {(r.playlist_id, r.page, r.pos): r.external_id_isrc for r in playlists.playlist_flat(spark, root).collect()}
+    found = {r.isrc: (r.recording_id, r.title) for r in lookups.isrc_first_recording(spark, root).collect()}
+    got = lookups.enrichment_by_isrc(spark, root).collect()
+    assert len(got) == len(items)
+    for r in got:
+        code = items[(r.playlist_id, r.page, r.pos)]
+        want = found.get(code, (None, None)) if code else (None, None)
+        assert (r.external_id_isrc, r.recording_id, r.recording_title) == (code, *want)

@@ -185,6 +185,46 @@ def chart_sorted_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return sorted_snapshot(raw_chart(spark, root))
 
 
+HISTORY_COLUMNS = ("title", "performer", "entry", "line_no", "chart_week", "current_week", "previous_position",
+                   "position_change")
+
+
+def song_history(raw: DataFrame) -> DataFrame:
+    """Every line of each song in week order (dated weeks first, then ``line_no``), numbered from 1,
+    with the song's position on its previous line and the change (positive when the song climbed).
+
+    A song is the normalized (title, performer), '' and NULL apart, as in the cleaning. No window is
+    partitioned by song: lines get a global dense position in (performer, title, week, line_no) order,
+    which is range-partitioned, so a song holding a large share of all lines is spread over many tasks.
+    A line's predecessor is the line one position earlier when it belongs to the same song (a join on
+    the unique position), and its number within the song comes from the song's first position (a
+    partial aggregate joined back; adaptive execution splits a hot song's rows in that join).
+    """
+    lines = normalized_lines(raw).select(
+        "line_no", "title", "performer", parse_date(blank_to_null(F.col("chart_week"))).alias("chart_week"),
+        _count("current_week").alias("current_week"))
+    order = [F.col("performer").asc_nulls_last(), F.col("title").asc_nulls_last(),
+             F.col("chart_week").asc_nulls_last(), F.col("line_no").asc()]
+    ranked = dense_position(lines, order, "__pos")
+    firsts = ranked.groupBy("title", "performer").agg(F.min("__pos").alias("__first")).select(
+        F.col("title").alias("__ft"), F.col("performer").alias("__fp"), "__first")
+    same_song = F.col("title").eqNullSafe(F.col("__ft")) & F.col("performer").eqNullSafe(F.col("__fp"))
+    numbered = ranked.join(firsts, same_song).withColumn("entry", F.col("__pos") - F.col("__first") + 1)
+    prev = ranked.select((F.col("__pos") + 1).alias("__pos"), F.col("title").alias("__pt"),
+                         F.col("performer").alias("__pp"), F.col("current_week").alias("__pw"))
+    joined = numbered.join(prev, "__pos", "left")
+    same = F.col("__pt").eqNullSafe(F.col("title")) & F.col("__pp").eqNullSafe(F.col("performer"))
+    previous = F.when(same, F.col("__pw"))
+    return joined.select("title", "performer", F.col("entry").cast("bigint"), "line_no", "chart_week",
+                         "current_week", previous.alias("previous_position"),
+                         (previous - F.col("current_week")).alias("position_change"))
+
+
+def chart_song_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each song's chart lines in week order with the week-over-week position change."""
+    return song_history(raw_chart(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 _NORM_LINES = f"""SELECT line_no, chart_week, current_week, {Q.norm('title')} AS title,
@@ -279,3 +319,13 @@ UNION ALL SELECT 'last_week', 6, c5, 'string', m5, n FROM s
 UNION ALL SELECT 'peak_pos', 7, c6, 'string', m6, n FROM s
 UNION ALL SELECT 'wks_on_chart', 8, c7, 'string', m7, n FROM s
 """
+
+CHART_SONG_HISTORY_SQL = f"""
+WITH n AS ({_NORM_LINES}),
+t AS (SELECT line_no, title, performer, {Q.ymd("NULLIF(chart_week, '')")} AS chart_week,
+             {_count_sql('current_week')} AS current_week FROM n)
+SELECT title, performer, row_number() OVER w AS entry, line_no, chart_week, current_week,
+       lag(current_week) OVER w AS previous_position, lag(current_week) OVER w - current_week AS position_change
+FROM t
+WINDOW w AS (PARTITION BY title, performer ORDER BY chart_week ASC NULLS LAST, line_no)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracklink.functions.nested import first_element
 from tracklink.functions.parse import int_or_null, whole_number
+from tracklink.functions.text import is_present
 from tracklink.operators.ordering import dense_position
 from tracklink.sources.responses import (FEATURES_BODY, RECORDINGS_BODY, SEARCH_BODY, TRACK_INFO_BODY,
                                          latest_by_seq, parse_body, parses_json)
@@ -161,6 +162,31 @@ def isrc_first_recording(spark: SparkSession, root: str) -> DataFrame:
     return isrc_first_recording_of(recording_calls_table(spark, root))
 
 
+ISRC_ENRICHED_COLUMNS = ("playlist_id", "page", "pos", "id", "name", "artists", "external_id_isrc", "recording_id",
+                         "recording_title")
+
+
+def enrich_by_isrc(flat: DataFrame, calls: DataFrame) -> DataFrame:
+    """Every flattened playlist item with the first recording found for its code.
+
+    Items without a code, or whose code found no recording, keep NULL recording fields. The lookup side
+    has one row per code, so no item is repeated; a code shared by very many items is a skewed key on
+    the item side only, which adaptive execution splits (or it broadcasts the lookup side when its
+    runtime size is small).
+    """
+    found = isrc_first_recording_of(calls).select(
+        F.col("isrc").alias("__isrc"), "recording_id", F.col("title").alias("recording_title"))
+    code = F.col("external_id_isrc")
+    cond = (code == F.col("__isrc")) & is_present(code)
+    return flat.join(found, cond, "left").select(*ISRC_ENRICHED_COLUMNS)
+
+
+def enrichment_by_isrc(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist items enriched with the first recording id and title of their recording code."""
+    from tracklink.plans.playlists import playlist_flat
+    return enrich_by_isrc(playlist_flat(spark, root), recording_calls_table(spark, root))
+
+
 def isrc_all_recordings_of(calls: DataFrame) -> DataFrame:
     coded = calls.filter(F.col("request_key").startswith(ISRC_PREFIX))
     keys = coded.select("request_key").distinct()
