@@ -7,7 +7,7 @@ from tracklink.operators.paging import walk_limits
 from tracklink.plans import chart, jobs, lookups, playlists, tags, upsert
 from tracklink.session import fresh_folder
 from tracklink.sources.sinks import csv_scan, csv_sink
-from tracklink.streaming import chart_stream, lookup_stream, playlist_stream, tag_stream
+from tracklink.streaming import chart_stream, lookup_stream, playlist_stream, reconcile_stream, tag_stream
 
 
 def _rows(df):
@@ -92,3 +92,32 @@ def test_jobs_write_side_tables(spark, small):
     for table in ("tag_catalogue/stage_counts", "tag_catalogue/unusable_pages", "playlist/rejected_items",
                   "playlist/flat_normalized"):
         assert os.path.isdir(os.path.join(root, table))
+
+
+def test_reconcile_stream_equals_batch_job(spark, small):
+    from tracklink.plans import reconcile
+    assert _rows(reconcile_stream.reconcile_best_stream(spark, small)) == _rows(reconcile.reconcile_best(spark, small))
+
+
+def test_reconcile_stream_scores_only_new_pairs(spark, small):
+    from tracklink.plans import reconcile
+    items = reconcile.playlist_side(spark, small)
+    chart = reconcile.chart_side(spark, small)
+    playlists_ = sorted(r.playlist_id for r in items.select("playlist_id").distinct().collect())
+    first = items.filter(F.col("playlist_id").isin(playlists_[: len(playlists_) // 2]))
+    earlier = reconcile_stream.new_pair_matches(first, spark.createDataFrame([], "artists string, name string"),
+                                                chart).cache()
+    later = reconcile_stream.new_pair_matches(items, earlier.select("artists", "name"), chart).cache()
+    pairs = {(r.artists, r.name) for r in reconcile.scoring_pairs(items).collect()}
+    seen_first = {(r.artists, r.name) for r in earlier.collect()}
+    seen_later = {(r.artists, r.name) for r in later.collect()}
+    assert not seen_first & seen_later
+    assert seen_first | seen_later == pairs
+    both = _rows(earlier.unionByName(later))
+    assert both == _rows(best_of_pairs(items, chart))
+
+
+def best_of_pairs(items, chart):
+    from tracklink.operators import linkage
+    from tracklink.plans import reconcile
+    return linkage.best_rows(reconcile.scoring_pairs(items), chart)
