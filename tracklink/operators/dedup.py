@@ -1,8 +1,8 @@
 """Merge deduplication: the first row of each key survives and gains all labels of the key.
 
-Rows whose key is missing pass through alone without being shuffled. For the rest, one aggregate per
-key keeps the first row (``min_by`` on the order) and the labels sorted by order; both aggregates run
-partially on every executor before the shuffle. A key's label list is as long as its output row.
+Rows whose key is missing pass through alone (each is its own group). One aggregate per key keeps the
+first row (``min_by`` on the order) and the labels sorted by order; both aggregates run partially on
+every executor before the shuffle. A key's label list is as long as its output row.
 """
 
 from __future__ import annotations
@@ -19,24 +19,20 @@ def merge_dedup(df: DataFrame, key: Column, missing: Column | None, order: Seque
                 label: str = "tag_ranks") -> DataFrame:
     """Keep the first row per ``key`` in ``order``; its ``label`` becomes all labels joined in order.
 
-    Rows where ``missing`` is true pass alone. ``order`` must be unique per row.
+    Rows where ``missing`` is true pass alone: they are grouped by their own (unique) order instead of
+    the key, so one aggregation handles every row and the input is read once per stage. ``order`` must
+    be unique per row.
     """
-    keyed = df.withColumn("__key", key)
     others = [c for c in df.columns if c != label]
     ordering = F.struct(*[F.col(c) for c in order])
-    if missing is not None:
-        alone = keyed.filter(missing).drop("__key")
-        grouped_in = keyed.filter(~missing)
-    else:
-        alone = None
-        grouped_in = keyed
-    merged = (grouped_in.groupBy("__key").agg(
+    group = key if missing is None else F.struct(F.when(~missing, key).alias("k"),
+                                                  F.when(missing, ordering).alias("o"))
+    return (df.withColumn("__key", group).groupBy("__key").agg(
         F.min_by(F.struct(*[F.col(c) for c in others]), ordering).alias("__first"),
         F.sort_array(F.collect_list(F.struct(ordering.alias("o"), F.col(label).alias("l")))).alias("__labels"))
         .select("__first.*",
                 F.array_join(F.transform("__labels", lambda x: x["l"]), LABEL_SEPARATOR).alias(label))
         .select(*df.columns))
-    return merged if alone is None else alone.unionByName(merged)
 
 
 def blank(col: Column) -> Column:
