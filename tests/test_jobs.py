@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracklink.operators.ordering import dense_position
@@ -94,9 +95,11 @@ def test_jobs_write_side_tables(spark, small):
         assert os.path.isdir(os.path.join(root, table))
 
 
-def test_reconcile_stream_equals_batch_job(spark, small):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_reconcile_stream_equals_batch_job(spark, request, which):
     from tracklink.plans import reconcile
-    assert _rows(reconcile_stream.reconcile_best_stream(spark, small)) == _rows(reconcile.reconcile_best(spark, small))
+    root = request.getfixturevalue(which)
+    assert _rows(reconcile_stream.reconcile_best_stream(spark, root)) == _rows(reconcile.reconcile_best(spark, root))
 
 
 def test_reconcile_stream_scores_only_new_pairs(spark, small):
