@@ -1,8 +1,8 @@
 """Exact deduplication by 128-bit content hash, with a byte comparison inside every group.
 
-Texts are grouped by MD5. Each group also carries its smallest and largest text (partial aggregates, so
-thousands of copies leave a task as one row): when the two are equal, all texts of the group are equal
-byte for byte. A group where they differ holds a hash collision and is grouped again by the text itself.
+Texts are grouped by MD5 together with the text itself, so rows of one hash form a group only if their bytes are
+equal; thousands of copies leave a task as one row. A colliding text would be a group of its own, told apart
+afterwards by its SHA-256.
 """
 
 from __future__ import annotations
@@ -30,25 +30,15 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("hash", digest(F.col("text")))
-    groups = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), best("id").alias("best"),
-                                      F.min("text").alias("low"), F.max("text").alias("high"))
-    # Stored narrow, so that the join below can split a hot hash over several tasks.
-    groups = stored(groups.filter("n > 1").select("hash", "n", "best", (F.col("low") != F.col("high")).alias("mixed")),
-                    "text-groups")
-    result = _marked(rows.join(groups, "hash", "left").filter(~F.coalesce("mixed", F.lit(False))))
-    collided = groups.filter("mixed").select("hash")
-    if not collided.isEmpty():
-        apart = rows.join(collided, "hash", "left_semi")
-        by_text = apart.groupBy("text").agg(F.count(F.lit(1)).alias("n"), best("id").alias("best"))
-        result = result.unionByName(_marked(apart.join(by_text, "text", "left")))
-    return result.withColumnRenamed("id", id_col)
-
-
-def _marked(rows: DataFrame) -> DataFrame:
+    rows = rows.select("id", "text", digest(F.col("text")).alias("hash"), F.sha2("text", 256).alias("text_sha256"))
+    groups = rows.groupBy("hash", "text", "text_sha256").agg(F.count(F.lit(1)).alias("n"), best("id").alias("best"))
+    # Stored without texts, so that the join below can split a hot hash over several tasks.
+    groups = stored(groups.filter("n > 1").select("hash", "text_sha256", "n", "best"), "text-groups")
+    marked = rows.drop("text").join(groups, ["hash", "text_sha256"], "left")
     keep_id = F.when(F.col("n") > 1, F.col("best")).otherwise(F.col("id"))
-    return rows.select("id", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("bigint").alias("group_size"),
-                       F.col("id").eqNullSafe(keep_id).alias("kept"), F.sha2("text", 256).alias("text_sha256"))
+    return marked.select(F.col("id").alias(id_col), keep_id.alias("keep_id"),
+                         F.coalesce("n", F.lit(1)).cast("bigint").alias("group_size"),
+                         F.col("id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 EXACT_GROUPS_SQL = """

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.llm.decontamination import find_benchmark
 from tracklink.llm.exact_dedup import exact_groups
+from tracklink.llm.language import fit_languages, identify
+from tracklink.llm.main_text import main_texts
 from tracklink.llm.mixing import copy_plan
 from tracklink.llm.near_dedup import near_groups
+from tracklink.llm.personal_data import KINDS, find_personal_data
+from tracklink.llm.quality import fit_quality, with_quality
 from tracklink.llm.tables import read_table, shared_folder
 from tracklink.llm.token_counts import token_counts
 from tracklink.llm.token_files import read_token_files, write_token_files
@@ -25,6 +29,45 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_languages(docs.filter(~held_out(3, 1)), tokenizer("piece_bpe_32k.model"), by=F.xxhash64("doc_id"))
+    return identify(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs, read_table(spark, folder, "labels").filter(~held_out(5, 0)))
+    scored = with_quality(docs.select("doc_id", "text"), model).select("doc.doc_id", "score")
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what patterns find, and all spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: s["pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Length of every document in tokens, and whether it exceeds a context of 4096."""
     return token_counts(read_table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"))
