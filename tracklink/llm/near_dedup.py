@@ -34,6 +34,8 @@ MINIMA, BAND, BITS = 128, 4, 4
 MARGIN = 0.2
 #: Most signatures of a tile, and most shingles of a tile of full sets.
 TILE_ROWS, TILE_SHINGLES = 2048, 1 << 20
+#: Bits of the table that keeps unclustered texts out of a shuffle: 2 MB.
+MARKS = 1 << 24
 
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 31, size=(2, MINIMA), dtype=np.uint64).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] * np.uint32(2) + np.uint32(1), _SEEDS[1]
@@ -295,7 +297,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     clustered = clusters.select(F.col("node").alias("id"), F.col("component").alias("group"))
     weight = clustered.join(classes.select("id", "n_shingles"), "id").groupBy("group").agg(F.sum("n_shingles").alias("weight"))
     clustered = stored(clustered.join(stored(weight, "cluster-sizes"), "group"), "clusters")
-    full = rows.join(clustered, "id").select("id", "text", "group", "weight")
+    full = _listed(rows, clustered).join(clustered, "id").select("id", "text", "group", "weight")
     full = full.mapInArrow(lambda batches: _sets(batches, shingle_words), "id bigint, group bigint, weight bigint, shingles binary")
     tiles = F.ceil(F.col("weight") / TILE_SHINGLES)
     links = _by_tile(_tiled(full, tiles).select("id", "shingles", *TILE), lambda batches: _confirmed(batches, percent))
@@ -305,6 +307,29 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     return _assigned(sketches, copies, found, id_col)
 
 
+def _listed(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not among ``nodes``, found without a shuffle.
+
+    Every task gets a table of ``MARKS`` bits, set where the hash of a node falls. Its size is fixed: with very
+    many nodes it lets all rows pass, and the join that follows decides in any case.
+    """
+    place = (F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1).alias("place")  # Spark's bitmaps count from 1
+    parts = (nodes.select(place).groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    bits = np.zeros((MARKS >> 15, 1 << 12), dtype=np.uint8)
+    for part, found in parts.collect():
+        bits[part - 1] = np.frombuffer(bytes(found), dtype=np.uint8)
+    sent = rows.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy(zero_copy_only=False) - 1
+            yield batch.filter(pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+
+    placed = rows.filter("id is not null").select("*", place)
+    return placed.mapInArrow(keep, placed.schema)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     flags = not_space()
     for batch in batches:
