@@ -173,7 +173,8 @@ def fit_languages(labelled: DataFrame, model_file: str, text_col: str = "text",
                            (by if by is not None else F.xxhash64(text_col)).alias("place"))
     rows = rows.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
     share = rows.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / F.count(F.lit(1))).alias("share"))
-    chosen = rows.join(share, "lang").filter(F.pmod("place", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # Stored first: Spark then knows how small it is and sends it to the texts.
+    chosen = rows.join(stored(share, "language-shares"), "lang").filter(F.pmod("place", F.lit(1 << 20)) < F.col("share") * (1 << 20))
     split = F.udf(lambda text: words_of(text), "array<string>")
     words = chosen.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count()
     return LanguageModel.fit([tuple(r) for r in stored(words, "language-words").collect()], vocabulary(model_file))
