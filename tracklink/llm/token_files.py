@@ -31,7 +31,7 @@ from tracklink.session import ship_package
 #: A frame is closed once it holds this many bytes of ids.
 FRAME_BYTES = 1 << 20
 #: Most words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
