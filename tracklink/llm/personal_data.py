@@ -24,7 +24,7 @@ from tracklink.session import ship_package
 KINDS = ("email", "ip", "card", "phone")
 TAGS = 1 + 2 * len(KINDS)  # outside, then first and later characters of each kind
 HIDDEN, WINDOW = 16, 96
-STEPS, BATCH = 300, 32
+STEPS, BATCH = 450, 48
 
 _TRIGGER = re.compile(r"[0-9@]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -112,7 +112,7 @@ def examples(count: int, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     for i in range(count):
         parts, marks = "", []
         while len(parts) < 2 * WINDOW:
-            kind = pick(*KINDS, "other", "other", "word", "word", "word", "word", "word", "word")
+            kind = pick(*KINDS, "other", "other", "word", "word", "word", "word")
             part = value(kind) if kind in KINDS else other() if kind == "other" else word()
             part = part.upper() if rng.random() < 0.1 else part
             label = 1 + 2 * KINDS.index(kind) if kind in KINDS else 0
