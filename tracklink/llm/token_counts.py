@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tracklink.session import ship_package
 
 SPACE = "▁"
-#: Most pre-tokens remembered by a worker besides the vocabulary.
-REMEMBERED = 400_000
+#: Pre-tokens that a worker gathers before it forgets those not used since the last time.
+REMEMBERED = 200_000
 
 _PRE_TOKENS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -49,14 +49,16 @@ class PreTokenCounts(dict):
         for piece, ids in zip(inner, self.model.encode(["\n" + p for p in inner], num_threads=1)):
             if len(ids) == 3:
                 self[piece] = 1
-        self.single = len(self)
         self["\n"] = len(self.model.encode("\n")) - 1
+        self.whole, self.older = dict(self), {}
 
     def learn(self, words: set[str]) -> None:
         """Merges the pre-tokens that are not known yet, all at once."""
-        if len(self) > self.single + REMEMBERED:
-            for word in [w for w in self if w not in words][self.single:]:
-                del self[word]
+        if len(self) > len(self.whole) + REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+            self.update(self.whole)
+        self.update((w, self.older[w]) for w in words if w in self.older)
         new = [w for w in words if w not in self]
         # A space leads every encoded text: the word's own, or one before a line break that is not counted.
         texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE else "\n" + w for w in new]

@@ -30,7 +30,7 @@ from tracklink.session import ship_package
 
 #: A frame is closed once it holds this many bytes of ids.
 FRAME_BYTES = 1 << 20
-#: Most words whose ids a worker remembers.
+#: Words whose ids a worker gathers before it forgets those not used since the last time.
 REMEMBERED = 200_000
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -39,7 +39,9 @@ _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 class WordIds(dict):
     """Ids of each space-separated word as bytes.
 
-    The tokenizer splits texts at white space before it merges, so words encode alone as they do in the text.
+    The tokenizer splits texts at white space before it merges, so words encode alone as they do in the text. It
+    also lower-cases, and splits a run of signs from the letter or digit before it, so a word's other spellings
+    and its forms before a comma or full stop share one encoding.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,16 +50,35 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.older: dict[str, bytes] = {}
 
-    def of(self, texts: list[str], end: bytes) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        needed = set().union(*words)
+    def _learn(self, words: set[str]) -> None:
         if len(self) > REMEMBERED:
-            for word in [w for w in self if w not in needed]:
-                del self[word]
-        new = [w for w in needed if w not in self]
+            self.older = dict(self)
+            self.clear()
+        parts = {}
+        for word in words:
+            if word in self:
+                continue
+            if word in self.older:
+                self[word] = self.older[word]
+                continue
+            core, end = word, ""
+            # "<" could begin a special token, which is matched as written.
+            if word.isascii() and "<" not in word:
+                core = word.rstrip(".,")
+                core, end = (core.lower(), word[len(core):]) if core[-1:].isalnum() else (word.lower(), "")
+            parts[word] = (core, end)
+        new = list({p for both in parts.values() for p in both if p not in self})
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, (core, end) in parts.items():
+            self[word] = self[core] + self[end] if end else self[core]
+
+    def of(self, texts: list[str], end: bytes) -> list[bytes]:
+        """Ids of whole texts, each followed by ``end``."""
+        words = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set().union(*words))
         return [b"".join(map(self.__getitem__, w)) + end for w in words]
 
 
