@@ -70,8 +70,12 @@ class WordIds(dict):
                 core, end = (core.lower(), word[len(core):]) if core[-1:].isalnum() else (word.lower(), "")
             parts[word] = (core, end)
         new = list({p for both in parts.values() for p in both if p not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        if new:
+            # One call and one result for all words: results of single words cost more than the merges.
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            data = np.array(found.ids, dtype="<u4").tobytes()
+            first = (np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new) + 1)) * 4).tolist()
+            self.update(zip(new, [data[a:b] for a, b in zip(first, first[1:])]))
         for word, (core, end) in parts.items():
             self[word] = self[core] + self[end] if end else self[core]
 
