@@ -22,11 +22,16 @@ def parse_date(col: Column, fmt: str = DATE_FORMAT) -> Column:
 def whole_number(col: Column) -> Column:
     """Parse text to a long when it is a number with a whole value: '3.0' gives 3, '1e1' gives 10.
 
-    Fractions, words and '' give NULL. The value goes through decimal so that '3.0' is accepted
-    (a direct cast to bigint rejects it) and so that 'NaN' or 'Infinity' spellings are rejected.
+    Fractions, words and '' give NULL, however small the fraction. Plain notation is decided by the digits
+    themselves; only numbers with an exponent are computed.
     """
-    dec = strip_unicode(col).try_cast("decimal(38,10)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    text = strip_unicode(col)
+    plain = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
+    value = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"), text.try_cast("double"))
+    zero = text.rlike(r"^[+-]?[0.]+([eE]|$)")
+    exact = (value == F.floor(value)) & ((value != 0) | zero)
+    return F.when(plain != "", plain.try_cast("bigint")).when(text.rlike(r"^[+-]?\.0+$"), F.lit(0).cast("bigint")).when(
+        exact, value.try_cast("bigint"))
 
 
 def int_or_null(col: Column) -> Column:

@@ -304,6 +304,20 @@ def audio_features(spark: SparkSession, root: str) -> DataFrame:
     return audio_features_of(feature_calls_table(spark, root))
 
 
+def with_features(catalogue: DataFrame, calls: DataFrame) -> DataFrame:
+    """Catalogue rows with their latest high- and low-level feature documents, NULL where there is none."""
+    latest = audio_features_of(calls)
+    per_id = latest.groupBy("mbid").agg(*[F.max(F.when(F.col("level") == level, F.col("features"))).alias(f"{level}_features")
+                                          for level in ("high", "low")])
+    return catalogue.select("mbid", "name", "artist_name", "tag_ranks").join(per_id, "mbid", "left")
+
+
+def catalogue_audio_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every track of the tag catalogue with its audio feature documents."""
+    from tracklink.plans.tags import tag_catalogue
+    return with_features(tag_catalogue(spark, root), feature_calls_table(spark, root))
+
+
 def feature_call_report(calls: DataFrame) -> DataFrame:
     """Requests, successes and empty ('{}') bodies per level."""
     m = parse_body(F.col("body"), FEATURES_BODY)
@@ -316,7 +330,7 @@ def feature_last_write(spark: SparkSession, root: str) -> DataFrame:
     """First and last response carrying each (level, id) and how many did."""
     payloads = feature_payloads(feature_calls_table(spark, root))
     return payloads.groupBy("level", "mbid").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-                                                 F.count(F.lit(1)).cast("bigint").alias("payloads"))
+                                                 F.count_distinct("seq").alias("payloads"))
 
 
 def feature_batches_of(calls: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
