@@ -12,6 +12,7 @@ Paths may be of any store that pyarrow can open.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -36,54 +37,80 @@ REMEMBERED = 200_000
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
 
-class WordIds(dict):
+class WordIds:
     """Ids of each space-separated word as bytes.
 
-    The tokenizer splits texts at white space before it merges, so words encode alone as they do in the text. It
-    also lower-cases, and splits a run of signs from the letter or digit before it, so a word's other spellings
-    and its forms before a comma or full stop share one encoding.
+    For tokenizers that lower-case, split texts at white space and signs before they merge, and mark the last token
+    of each split part: words then encode alone as they do in the text. A run of signs is split from the letter or
+    digit before it, so a word's other spellings and its forms before a comma or full stop share one encoding.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError(f"{tokenizer_file} doesn't mark the ends of words")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self) > REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        parts = {}
-        for word in words:
-            if word in self:
-                continue
-            if word in self.older:
-                self[word] = self.older[word]
-                continue
-            core, end = word, ""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        unseen = words.difference(known)
+        new = unseen.difference(older)
+        for word in unseen - new:
+            known[word] = older[word]
+        # Strings in flat lists: pairs would set off garbage collections over all words held.
+        new, cores, tails = list(new), [], []
+        for word in new:
+            core, tail = word, ""
             # "<" could begin a special token, which is matched as written.
             if word.isascii() and "<" not in word:
-                core = word.rstrip(".,")
-                core, end = (core.lower(), word[len(core):]) if core[-1:].isalnum() else (word.lower(), "")
-            parts[word] = (core, end)
-        new = list({p for both in parts.values() for p in both if p not in self})
-        if new:
+                core = word.lower()
+                if not core.isalnum() and (bare := core.rstrip(".,"))[-1:].isalnum():
+                    core, tail = bare, core[len(bare):]
+            cores.append(core)
+            tails.append(tail)
+        pieces = set(cores).union(tails).difference(known)
+        letters = [p for p in pieces if p.isalpha()]
+        self._encode_letters(letters)
+        self._encode_any(list(pieces.difference(letters)))
+        known.update(zip(new, [known[core] + known[tail] if tail else known[core] for core, tail in zip(cores, tails)]))
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Encodes words of letters alone as one text, cut again after each token that ends a word."""
+        if not words:
+            return
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) != len(words):
+            # Every word has at least one end; some letter was split further when lower-cased.
+            return self._encode_any(words)
+        self._remember(words, ids, np.concatenate(([0], cuts)))
+
+    def _encode_any(self, words: list[str]) -> None:
+        if words:
             # One call and one result for all words: results of single words cost more than the merges.
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, dtype="<u4").tobytes()
-            first = (np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new) + 1)) * 4).tolist()
-            self.update(zip(new, [data[a:b] for a, b in zip(first, first[1:])]))
-        for word, (core, end) in parts.items():
-            self[word] = self[core] + self[end] if end else self[core]
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            first = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1))
+            self._remember(words, np.array(found.ids, dtype="<u4"), first)
+
+    def _remember(self, words: list[str], ids: np.ndarray, first: np.ndarray) -> None:
+        data, cuts = ids.tobytes(), (first * 4).tolist()
+        self.known.update(zip(words, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def of(self, texts: list[str], end: bytes) -> list[bytes]:
         """Ids of whole texts, each followed by ``end``."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         self._learn(set().union(*words))
-        return [b"".join(map(self.__getitem__, w)) + end for w in words]
+        return [b"".join(map(self.known.__getitem__, w)) + end for w in words]
 
 
 @lru_cache(maxsize=1)
