@@ -26,8 +26,8 @@ def join_array(arr: Column, field: str | None = None, missing: str | None = None
 
 
 def join_objects(arr: Column) -> Column:
-    """Join an array of objects held as compact JSON text with '; '; '' when the array is empty."""
-    return F.array_join(arr, OBJECT_SEPARATOR)
+    """Join an array of objects held as compact JSON text with '; '; '' when the array is empty, absent or NULL."""
+    return F.coalesce(F.array_join(arr, OBJECT_SEPARATOR), F.lit(""))
 
 
 def join_map(m: Column) -> Column:

@@ -4,7 +4,8 @@ Uses the alternating large-star / small-star rounds of Kiveris et al., "Connecte
 MapReduce and Beyond" (SoCC 2014): each round is a few aggregations and joins, the number of rounds
 grows with the log of the component size rather than its diameter, and no node ever collects its
 neighbour list. Every round's edges are checkpointed so lineage stays short and a lost executor
-recomputes one round at most.
+recomputes one round at most. So are the smallest neighbours before they are joined back to the edges:
+adaptive execution splits a hub's edges over several tasks only where the other side is a table of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklink.session import checkpoint_dir
+from tracklink.session import materialize
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def _symmetric(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     low = edges.groupBy("u").agg(F.min("v").alias("__m"))
-    low = low.select("u", F.least(F.col("__m"), F.col("u")).alias("m"))
+    low = materialize(low.select("u", F.least(F.col("__m"), F.col("u")).alias("m")))
     out = (edges.join(low, "u").filter(F.col("v") > F.col("u"))
            .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return _symmetric(out)
@@ -30,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lower = edges.filter(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
+    m = materialize(lower.groupBy("u").agg(F.min("v").alias("m")))
     to_min = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     self_to_min = m.select("u", F.col("m").alias("v"))
     return _symmetric(to_min.unionByName(self_to_min))
@@ -49,10 +50,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     The component id is the smallest node id of the component.
     """
-    checkpoint_dir(edges.sparkSession)
-    current = _symmetric(edges).checkpoint(eager=True)
+    current = materialize(_symmetric(edges))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = materialize(_small_star(materialize(_large_star(current))))
         stable = _same_edges(current, nxt)
         current = nxt
         if stable:
@@ -66,6 +66,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def star_edges(nodes: DataFrame, node: str, key) -> DataFrame:
     """Edges from every node to the smallest node sharing ``key``: a star per key, never all pairs."""
     keyed = nodes.select(F.col(node).alias("__n"), key.alias("__k")).filter(F.col("__k").isNotNull())
-    hub = keyed.groupBy("__k").agg(F.min("__n").alias("__hub"))
+    hub = materialize(keyed.groupBy("__k").agg(F.min("__n").alias("__hub")))
     return (keyed.join(hub, "__k").filter(F.col("__n") != F.col("__hub"))
             .select(F.col("__n").alias("u"), F.col("__hub").alias("v")))

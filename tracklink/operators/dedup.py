@@ -7,7 +7,7 @@ every executor before the shuffle. A key's label list is as long as its output r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,15 +44,17 @@ def folded_pair_key(a: str, b: str) -> Column:
     return F.struct(F.lower(F.coalesce(F.col(a), F.lit(""))), F.lower(F.coalesce(F.col(b), F.lit(""))))
 
 
-def dedup_cascade_stages(labelled: DataFrame, order: Sequence[str] = ("seq", "pos")) -> dict[str, DataFrame]:
+def dedup_cascade_stages(labelled: DataFrame, order: Sequence[str] = ("seq", "pos"),
+                         each: Callable[[DataFrame], DataFrame] = lambda df: df) -> dict[str, DataFrame]:
     """The three merge stages: by url, then mbid, then folded (name, artist_name) with id rows first.
 
     Stage 3 orders rows with a non-empty mbid first (order kept within each part), so they survive and
-    their labels come first. Returns each stage's survivors; stage 3 carries ``__id_last``.
+    their labels come first. Returns each stage's survivors; stage 3 carries ``__id_last``. ``each`` is applied
+    to every stage before the next one reads it: a caller that reads several stages materializes them there.
     """
     order = list(order)
-    by_url = merge_dedup(labelled, F.col("url"), blank(F.col("url")), order)
-    by_mbid = merge_dedup(by_url, F.col("mbid"), blank(F.col("mbid")), order)
+    by_url = each(merge_dedup(labelled, F.col("url"), blank(F.col("url")), order))
+    by_mbid = each(merge_dedup(by_url, F.col("mbid"), blank(F.col("mbid")), order))
     reordered = by_mbid.withColumn("__id_last", blank(F.col("mbid")))
-    by_name = merge_dedup(reordered, folded_pair_key("name", "artist_name"), None, ["__id_last"] + order)
+    by_name = each(merge_dedup(reordered, folded_pair_key("name", "artist_name"), None, ["__id_last"] + order))
     return {"url": by_url, "mbid": by_mbid, "name_artist": by_name}

@@ -14,15 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklink.session import checkpoint_dir
+from tracklink.session import checkpoint_dir, materialize
 
 _LOW_BITS = (1 << 33) - 1
 
 
-def nulls_last_asc(cols: Sequence[str | Column]) -> list[Column]:
-    return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in cols]
-
-
 def dense_position(df: DataFrame, order: Sequence[Column], name: str = "position", base: int = 0) -> DataFrame:
     """Add a dense, unique position (``base``, ``base`` + 1, ...) following the total order ``order``.
 
@@ -44,11 +40,22 @@ def dense_position(df: DataFrame, order: Sequence[Column], name: str = "position
     return out.withColumn(name, pos.cast("bigint")).drop(mid, "__part", "__off")
 
 
+def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over this row and all before it in the total order ``order``.
+
+    Each range of sorted rows is summed by its own task and starts from the sums of the ranges before it.
+    """
+    mid, part = "__mid", "__part"
+    ranked = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id())
+    ranked = materialize(ranked.withColumn(part, F.shiftright(F.col(mid), 33)))
+    # One row per range.
+    sums = ranked.groupBy(part).agg(F.sum(value).alias("__sum")).select(part, F.coalesce(
+        F.sum("__sum").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    within = F.sum(value).over(Window.partitionBy(part).orderBy(mid).rowsBetween(Window.unboundedPreceding, 0))
+    return ranked.withColumn(name, within).join(F.broadcast(sums), part).withColumn(
+        name, F.col(name) + F.col("__off")).drop(mid, part, "__off")
+
+
 def first_position(df: DataFrame, key: str, position: str = "position") -> DataFrame:
     """Smallest position and row count of each key value (NULL is one value)."""
     return df.groupBy(key).agg(F.min(position).alias("first_pos"), F.count(F.lit(1)).alias("songs"))
-
-
-def first_seen(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Distinct values of ``key`` with their first ``order`` value and occurrence count."""
-    return df.groupBy(key).agg(F.min(order).alias("first_" + order), F.count(F.lit(1)).alias("rows"))

@@ -85,6 +85,23 @@ def chart_typed_rows(spark: SparkSession, root: str) -> DataFrame:
         _count("wks_on_chart").alias("wks_on_chart"))
 
 
+def performer_chart_records(spark: SparkSession, root: str) -> DataFrame:
+    """Career record of every performer: songs, weeks charted, best position, weeks at number one, first and last week.
+
+    Lines of one song and week are merged first, so lines sent again count once and the second step, over
+    songs and weeks, needs no distinct weeks per performer.
+    """
+    known = chart_typed_rows(spark, root).dropna(subset=["performer", "title", "chart_week"])
+    weeks = known.groupBy("performer", "title", "chart_week").agg(
+        F.min("current_week").alias("best"), F.max(F.coalesce(F.col("current_week") == 1, F.lit(False))).alias("first"))
+    songs = weeks.groupBy("performer", "title").agg(
+        F.count(F.lit(1)).alias("weeks"), F.min("best").alias("best"), F.count_if("first").alias("firsts"),
+        F.min("chart_week").alias("from"), F.max("chart_week").alias("to"))
+    return songs.groupBy("performer").agg(
+        F.count(F.lit(1)).alias("songs"), F.sum("weeks").alias("chart_weeks"), F.min("best").alias("best_position"),
+        F.sum("firsts").alias("weeks_at_one"), F.min("from").alias("first_week"), F.max("to").alias("last_week"))
+
+
 def chart_text_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Normalized title and performer of every chart line."""
     return normalized_lines(raw_chart(spark, root)).select("line_no", "title", "performer")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tracklink.operators.stats import stage_counts
 from tracklink.plans import chart, lookups, playlists, reconcile, tags
 from tracklink.session import fresh_folder, materialize, output_root, run_stamp
+from tracklink.sources.responses import object_fields
 from tracklink.sources.sinks import csv_scan, csv_sink, read_snapshot, snapshot_sink
 from tracklink.sources.tables import RESPONSE_TABLES, read_table
 
@@ -67,12 +68,10 @@ def tag_catalogue_job(spark: SparkSession, root: str) -> DataFrame:
     stamp, base = run_stamp(spark), _base(spark, "tag_catalogue")
     pages = tags.tag_pages_table(spark, root)
     snapshot_sink(tags.unusable_tag_pages(pages), f"{base}/unusable_pages", stamp)
-    rows = materialize(tags.tag_track_rows_of(pages))
-    stages = tags.dedup_cascade_stages(tags.labelled_rows(rows))
-    stage3 = materialize(stages["name_artist"])
-    catalogue = tags.identified(tags.cascade_result(stage3))
-    counts = stage_counts([("input", rows), ("url", stages["url"]), ("mbid", stages["mbid"]),
-                           ("name_artist", stage3), ("identified", catalogue)])
+    rows = materialize(tags.labelled_rows(tags.listed_tracks(pages)))
+    stages = tags.dedup_cascade_stages(rows, each=materialize)
+    catalogue = tags.identified(stages["name_artist"])
+    counts = stage_counts([("input", rows), *stages.items(), ("identified", catalogue)])
     snapshot_sink(counts, f"{base}/stage_counts", stamp)
     return _write_and_read(catalogue, f"{base}/catalogue", stamp)
 
@@ -104,17 +103,18 @@ def audio_features_job(spark: SparkSession, root: str) -> DataFrame:
 def feature_docs_export(spark: SparkSession, root: str) -> DataFrame:
     """Latest feature document per (level, id) written as JSON lines and read back.
 
-    Documents are written as nested JSON objects, not quoted text, and read back as their JSON text.
+    Documents are written as nested JSON values, not quoted text, and read back as their JSON text.
     """
     folder = fresh_folder(spark, "feature_docs")
-    features = lookups.audio_features(spark, root)
-    docs = features.select("level", "mbid", F.parse_json("features").alias("document"))
-    docs.write.mode("overwrite").json(folder)
-    back = spark.read.schema("level string, mbid string, document string").json(folder)
+    features = materialize(lookups.audio_features(spark, root))
+    key = F.regexp_replace(F.to_json(F.struct("level", "mbid")), r"\}$", "")
+    features.select(F.concat(key, F.lit(',"document":'), "features", F.lit("}"))).write.text(folder)
+    lines = spark.read.text(folder).withColumn("k", F.from_json("value", "level string, mbid string"))
+    back = object_fields(lines.select("k.*", "value"), ["level", "mbid"], "value").filter(F.col("key") == "document")
     written, read = features.count(), back.count()
     if written != read:
         raise RuntimeError(f"feature export wrote {written} documents but read back {read}")
-    return back.select("level", "mbid", F.col("document").alias("features"))
+    return back.select("level", "mbid", F.col("value").alias("features"))
 
 
 def reconciliation_job(spark: SparkSession, root: str) -> DataFrame:

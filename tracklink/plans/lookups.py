@@ -16,7 +16,7 @@ from tracklink.functions.parse import int_or_null, whole_number
 from tracklink.functions.text import is_present
 from tracklink.operators.ordering import dense_position
 from tracklink.sources.responses import (FEATURES_BODY, RECORDINGS_BODY, SEARCH_BODY, TRACK_INFO_BODY,
-                                         latest_by_seq, parse_body, parses_json)
+                                         latest_by_seq, object_fields, parse_body, parses_json)
 from tracklink.sources.tables import RESPONSE_TABLES, read_table
 
 BATCH_SIZE = 25
@@ -222,6 +222,13 @@ def recordings_with_isrcs(spark: SparkSession, root: str) -> DataFrame:
                     F.count_if(F.col("r.isrcs").isNotNull()).cast("bigint").alias("with_isrcs"))
 
 
+def featured_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings returned by batched id searches whose id has high-level audio features, with all their fields."""
+    high = audio_features(spark, root).filter(F.col("level") == "high").select(F.col("mbid").alias("id"))
+    table = recording_records_table(spark, root).filter(F.col("request_key").startswith(MBID_PREFIX))
+    return table.join(high, "id", "left_semi").select("request_key", "pos", "id", "title", "length", "isrcs", "video")
+
+
 def feature_recordings(spark: SparkSession, root: str) -> DataFrame:
     """Recordings returned by batched id searches, concatenated without deduplication."""
     calls = recording_calls_table(spark, root).filter(F.col("request_key").startswith(MBID_PREFIX))
@@ -288,15 +295,15 @@ def feature_calls_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_payloads(calls: DataFrame) -> DataFrame:
-    """(level, mbid, seq, document) for every id entry of a status-200 JSON object body."""
-    ok = calls.filter(F.col("status") == 200).select(
-        "seq", "level", parse_body(F.col("body"), FEATURES_BODY).alias("m"))
-    return ok.select("seq", "level", F.explode("m").alias("mbid", "document"))
+    """(level, mbid, seq, place, document) for every id entry of a status-200 JSON object body."""
+    fields = object_fields(calls.filter(F.col("status") == 200), ["seq", "level"])
+    return fields.withColumnsRenamed({"key": "mbid", "value": "document"})
 
 
 def audio_features_of(calls: DataFrame) -> DataFrame:
+    """The last document of each (level, id) as JSON text; of an id repeated in one body, the last entry counts."""
     payloads = feature_payloads(calls)
-    return payloads.groupBy("level", "mbid").agg(F.max_by("document", "seq").alias("features"))
+    return payloads.groupBy("level", "mbid").agg(F.max_by("document", F.struct("seq", "place")).alias("features"))
 
 
 def audio_features(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracklink.functions.nested import join_array, join_map, join_objects, with_default
 from tracklink.functions.text import normalize_columns
 from tracklink.operators.paging import walked
-from tracklink.sources.responses import PLAYLIST_BODY, latest_flags, parse_body, parses_json, with_bodies
+from tracklink.sources.responses import PLAYLIST_BODY, latest_flags, parse_valid_body, parses_json, with_bodies
 from tracklink.sources.tables import read_table
 
 KEY = ("playlist_id", "page", "pos")
@@ -37,10 +37,10 @@ def walked_playlist_pages(pages: DataFrame) -> DataFrame:
     body = F.col("body")
     ok = pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
     chosen = latest_flags(ok, ["playlist_id", "page"], {
-        "usable": parses_json(body), "last": parse_body(body, PLAYLIST_BODY).getField("next").isNull()})
+        "usable": parses_json(body), "last": parse_valid_body(body, PLAYLIST_BODY).getField("next").isNull()})
     steps = walked(chosen.filter(F.col("usable")), ["playlist_id"], "page", F.col("last"))
     return with_bodies(steps.select("playlist_id", "page", "seq"), pages).select(
-        "playlist_id", "page", "seq", parse_body(body, PLAYLIST_BODY).alias("j"))
+        "playlist_id", "page", "seq", parse_valid_body(body, PLAYLIST_BODY).alias("j"))
 
 
 def item_rows(walked_pages: DataFrame) -> DataFrame:
@@ -171,8 +171,3 @@ def isrc_sample(spark: SparkSession, root: str, n: int = 10, seed: int = 42) ->
     """Seeded sample of ten playlist items that carry a recording code."""
     return isrc_sample_of(playlist_flat(spark, root), n, seed)
 
-
-def playlist_left_side(flat: DataFrame) -> DataFrame:
-    """(key, artists, name) of flattened items, the left side of chart reconciliation."""
-    return flat.select(*KEY, "artists", "name")
-

@@ -5,7 +5,7 @@ highest seq (status 200, a parsable body with ``tracks.track`` as a list), stops
 that is missing or unusable, and stops after the first page without tracks. The walk is computed
 without a window over a tag's pages, so a tag holding a large share of all pages is still spread over
 many tasks: the stop page comes from aggregates and an anti-join on ``page + 1``, and each track's
-place within its tag from a distributed global position.
+place within its tag from a running total over the pages' track counts. Jobs that don't need that place skip it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from tracklink.functions.parse import int_or_null, whole_number
 from tracklink.functions.text import is_present
 from tracklink.operators.components import connected_components, star_edges
 from tracklink.operators.dedup import blank, dedup_cascade_stages, folded_pair_key, merge_dedup
-from tracklink.operators.ordering import dense_position
+from tracklink.operators.ordering import dense_position, running_total
 from tracklink.operators.paging import walked
 from tracklink.operators.stats import field_coverage, stage_counts
 from tracklink.session import materialize
-from tracklink.sources.responses import (TAG_TRACKS_BODY, TOP_TAGS_BODY, latest_flags, parse_body, parses_json,
-                                         with_bodies)
+from tracklink.sources.responses import (TAG_TRACKS_BODY, TOP_TAGS_BODY, latest_flags, parse_body, parse_valid_body,
+                                         parses_json, with_bodies)
 from tracklink.sources.tables import read_table
 
 TRACK_ROW_COLUMNS = ("harvest_id", "tag", "page", "pos", "seq", "ord", "name", "mbid", "url", "artist_name",
@@ -52,25 +52,36 @@ def walked_pages(chosen: DataFrame) -> DataFrame:
     return walked(chosen, ["harvest_id", "tag"], "page", F.col("n_tracks") == 0)
 
 
-def track_rows_from_pages(walked: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per listed track of the walked pages, with its 1-based place within the walk."""
-    tracks = parse_body(F.col("body"), TAG_TRACKS_BODY).getField("tracks").getField("track")
-    rows = with_bodies(walked.select("harvest_id", "tag", "page", "seq"), pages).select(
-        "harvest_id", "tag", "page", "seq", F.posexplode(tracks).alias("pos0", "t"))
-    rows = rows.select(
-        "harvest_id", "tag", "page", (F.col("pos0") + 1).cast("int").alias("pos"), "seq",
+def tracks_before(walked: DataFrame) -> DataFrame:
+    """Walked pages with ``before``, the number of tracks on the walk's earlier pages."""
+    keys = ["harvest_id", "tag"]
+    totals = running_total(walked.select(*keys, "page", "seq", "n_tracks"), [F.col(c) for c in (*keys, "page")],
+                           "n_tracks", "__total")
+    starts = totals.filter(F.col("page") == 1).select(*keys, (F.col("__total") - F.col("n_tracks")).alias("__start"))
+    return totals.join(starts, keys).select(
+        *keys, "page", "seq", (F.col("__total") - F.col("n_tracks") - F.col("__start")).alias("before"))
+
+
+def tracks_on(walked: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per listed track of the walked pages, with the columns of ``walked``."""
+    tracks = parse_valid_body(F.col("body"), TAG_TRACKS_BODY).getField("tracks").getField("track")
+    rows = with_bodies(walked, pages).select(*walked.columns, F.posexplode(tracks).alias("pos0", "t"))
+    return rows.select(
+        *walked.columns, (F.col("pos0") + 1).cast("int").alias("pos"),
         F.col("t.name").alias("name"), F.col("t.mbid").alias("mbid"), F.col("t.url").alias("url"),
         F.col("t.artist.name").alias("artist_name"), F.col("t.artist.mbid").alias("artist_mbid"),
         _attr(F.col("t"), "rank").alias("rank"))
-    ranked = dense_position(rows, [F.col("harvest_id"), F.col("tag"), F.col("page"), F.col("pos")], "__gp")
-    starts = ranked.groupBy("harvest_id", "tag").agg(F.min("__gp").alias("__start"))
-    ranked = ranked.join(starts, ["harvest_id", "tag"])
-    return ranked.select(*[(F.col("__gp") - F.col("__start") + 1).alias("ord") if c == "ord" else F.col(c)
-                           for c in TRACK_ROW_COLUMNS])
+
+
+def listed_tracks(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`tag_track_rows` without ``ord``, so that no page is sorted."""
+    return tracks_on(walked_pages(usable_tag_pages(pages)).select("harvest_id", "tag", "page", "seq"), pages)
 
 
 def tag_track_rows_of(pages: DataFrame) -> DataFrame:
-    return track_rows_from_pages(walked_pages(usable_tag_pages(pages)), pages)
+    """One row per listed track of the walked pages, with its 1-based place ``ord`` within the walk."""
+    rows = tracks_on(tracks_before(walked_pages(usable_tag_pages(pages))), pages)
+    return rows.withColumn("ord", F.col("before") + F.col("pos")).select(*TRACK_ROW_COLUMNS)
 
 
 def tag_pages_table(spark: SparkSession, root: str) -> DataFrame:
@@ -93,24 +104,27 @@ def labelled_rows(rows: DataFrame) -> DataFrame:
 
 def tag_rank_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each harvested track labelled 'tag:rank' ('unknown' for an absent rank)."""
-    rows = tag_track_rows(spark, root)
+    rows = listed_tracks(tag_pages_table(spark, root))
     return rows.select("seq", "pos", rank_label(rows).alias("tag_ranks"))
 
 
+def labelled_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return labelled_rows(listed_tracks(tag_pages_table(spark, root)))
+
+
 def dedup_by_url(spark: SparkSession, root: str) -> DataFrame:
     """Stage 1: merge harvested tracks sharing a url."""
-    return dedup_cascade_stages(labelled_rows(tag_track_rows(spark, root)))["url"]
+    return dedup_cascade_stages(labelled_tracks(spark, root))["url"]
 
 
 def dedup_by_mbid(spark: SparkSession, root: str) -> DataFrame:
     """Stages 1 and 2: merge by url, then by recording id."""
-    return dedup_cascade_stages(labelled_rows(tag_track_rows(spark, root)))["mbid"]
+    return dedup_cascade_stages(labelled_tracks(spark, root))["mbid"]
 
 
 def dedup_by_name_artist(spark: SparkSession, root: str) -> DataFrame:
     """Merge by case-insensitive (name, artist_name) directly, without the id stages."""
-    labelled = labelled_rows(tag_track_rows(spark, root))
-    return merge_dedup(labelled, folded_pair_key("name", "artist_name"), None, ["seq", "pos"])
+    return merge_dedup(labelled_tracks(spark, root), folded_pair_key("name", "artist_name"), None, ["seq", "pos"])
 
 
 def cascade_result(stage3: DataFrame) -> DataFrame:
@@ -121,7 +135,7 @@ def cascade_result(stage3: DataFrame) -> DataFrame:
 
 def dedup_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Merge duplicate harvested tracks by url, then mbid, then name and artist, keeping all labels."""
-    stages = dedup_cascade_stages(labelled_rows(tag_track_rows(spark, root)))
+    stages = dedup_cascade_stages(labelled_tracks(spark, root))
     return cascade_result(stages["name_artist"])
 
 
@@ -131,16 +145,14 @@ def identified(cascade: DataFrame) -> DataFrame:
 
 def tag_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Identified, deduplicated tracks with merged tag ranks."""
-    return identified(dedup_cascade(spark, root))
+    return identified(dedup_cascade_stages(labelled_tracks(spark, root))["name_artist"])
 
 
 def dedup_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows before and after each stage of the tag catalogue."""
-    rows = tag_track_rows(spark, root).checkpoint(eager=True)
-    stages = dedup_cascade_stages(labelled_rows(rows))
-    stage3 = stages["name_artist"].checkpoint(eager=True)
-    return stage_counts([("input", rows), ("url", stages["url"]), ("mbid", stages["mbid"]),
-                         ("name_artist", stage3), ("identified", stage3.filter(is_present(F.col("mbid"))))])
+    rows = materialize(labelled_tracks(spark, root))
+    stages = dedup_cascade_stages(rows, each=materialize)
+    return stage_counts([("input", rows), *stages.items(), ("identified", identified(stages["name_artist"]))])
 
 
 COVERAGE_FIELDS = ("url", "mbid", "name")
@@ -148,15 +160,15 @@ COVERAGE_FIELDS = ("url", "mbid", "name")
 
 def tag_field_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of url, mbid and name before and after deduplication."""
-    rows = tag_track_rows(spark, root).checkpoint(eager=True)
-    cascade = dedup_cascade_stages(labelled_rows(rows))["name_artist"]
+    rows = materialize(labelled_tracks(spark, root))
+    cascade = materialize(dedup_cascade_stages(rows)["name_artist"])
     return field_coverage(rows, COVERAGE_FIELDS, "raw").unionByName(
         field_coverage(cascade, COVERAGE_FIELDS, "deduplicated"))
 
 
 def tag_field_coverage_approx(spark: SparkSession, root: str) -> DataFrame:
     """Fast coverage of harvested fields with HyperLogLog++ distinct counts (1% relative error)."""
-    return field_coverage(tag_track_rows(spark, root), COVERAGE_FIELDS, "raw", approx_rsd=0.01)
+    return field_coverage(listed_tracks(tag_pages_table(spark, root)), COVERAGE_FIELDS, "raw", approx_rsd=0.01)
 
 
 def tracks_missing_mbid(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +193,7 @@ def tracks_by_tag(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_rank_table(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Tracks per tag with a global rank (page - 1) * page_size + in-page rank."""
-    rows = tag_track_rows(spark, root)
+    rows = listed_tracks(tag_pages_table(spark, root))
     rank = (F.col("page").cast("bigint") - 1) * page_size + int_or_null(F.col("rank"))
     return rows.select("seq", "pos", F.col("name").alias("track_name"), F.col("mbid").alias("track_mbid"),
                        "artist_name", "artist_mbid", "tag", rank.alias("rank"))
@@ -255,23 +267,24 @@ def identity_components(rows: DataFrame) -> DataFrame:
     comp = connected_components(edges)
     labelled = nodes.select("row_id").join(comp, nodes.row_id == comp.node, "left").select(
         "row_id", F.coalesce(F.col("component"), F.col("row_id")).alias("component"))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labelled = materialize(labelled)
+    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labelled.join(sizes, "component").select("row_id", "component", F.col("size").cast("bigint"))
 
 
 def track_identity_components(spark: SparkSession, root: str) -> DataFrame:
     """Harvested track rows grouped into recordings by shared url, id or name-and-artist."""
-    return identity_components(tag_track_rows(spark, root))
+    return identity_components(listed_tracks(tag_pages_table(spark, root)))
 
 
 def tracks_of_tag(spark: SparkSession, root: str, tag: str | None = None) -> DataFrame:
     """All harvested tracks of one tag (exact name); by default the top tag of the latest tag list."""
-    rows = tag_track_rows(spark, root)
+    pages = tag_pages_table(spark, root)
     if tag is not None:
-        return rows.filter(F.col("tag") == F.lit(tag))
-    first = top_tags(spark, root).filter(F.col("pos") == 1).select(F.col("name").alias("__tag"))
+        return tag_track_rows_of(pages.filter(F.col("tag") == F.lit(tag)))
+    first = top_tags(spark, root).filter(F.col("pos") == 1).select(F.col("name").alias("tag"))
     # At most one row.
-    return rows.join(F.broadcast(first), F.col("tag") == F.col("__tag")).drop("__tag")
+    return tag_track_rows_of(pages.join(F.broadcast(first), "tag", "left_semi"))
 
 
 def top_tags_of(responses: DataFrame, n: int = TOP_TAGS_KEPT) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.tracklink.output.dir"
+STREAM_DIR_CONF = "spark.tracklink.stream.dir"
 RUN_STAMP_CONF = "spark.tracklink.run.stamp"
 RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -110,10 +111,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{run_stamp(spark)}-{uuid.uuid4().hex[:8]}"
 
 
+def stream_folder(spark: SparkSession, name: str) -> str:
+    """Folder of a stream's progress, state and output.
+
+    Below ``spark.tracklink.stream.dir`` it is the same for every run, so a restarted stream goes on where it
+    stopped; without that setting each run has a new folder and reads everything.
+    """
+    configured = spark.conf.get(STREAM_DIR_CONF, None)
+    return f"{configured.rstrip('/')}/{name}" if configured else fresh_folder(spark, name)
+
+
 def local_path(path: str) -> str:
     """Plain file-system path of a ``file:`` URI, for helpers that must touch local files."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -33,17 +33,48 @@ SEARCH_BODY = (
 FEATURES_BODY = "map<string,string>"
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parses_json(body: Column) -> Column:
-    """True when the text is valid JSON (objects with repeated keys included); False for NULL."""
-    valid = F.try_parse_json(body).isNotNull() | F.json_object_keys(body).isNotNull()
+    """True when the text is exactly one valid JSON value (repeated keys allowed); False for NULL.
+
+    Spark's parser ignores what follows a value, so the text is read as the only element of an array and as
+    the only field of an object. Text that closes one of the two early is an error in the other.
+    """
+    element = F.from_json(F.concat(F.lit('{"w":['), body, F.lit("]}")), "w array<string>, _corrupt_record string",
+                          STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"w":'), body, F.lit("}")), "w string, _corrupt_record string", STRICT_JSON)
+    valid = (element["_corrupt_record"].isNull() & (F.size(element["w"]) == 1) & field["_corrupt_record"].isNull())
     return F.coalesce(valid, F.lit(False))
 
 
 def parse_body(body: Column, schema: str) -> Column:
     """Parse a body with a declared schema. Invalid JSON, or a value of the wrong shape, gives NULL."""
+    return F.when(parses_json(body), parse_valid_body(body, schema))
+
+
+def parse_valid_body(body: Column, schema: str) -> Column:
+    """:func:`parse_body` for a body already known to be valid JSON."""
     return F.from_json(body, schema)
 
 
+def object_fields(df: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
+    """(kept columns, place, key, value) for each field of the JSON object in ``body``, with values as JSON text.
+
+    Parsing to text drops the quotes of strings, so a second parse tells which values are strings, and these
+    are quoted again. Bodies that aren't a JSON object give no row.
+    """
+    kinds = F.from_json(F.col(body), "map<string,variant>")
+    parsed = df.select(*keep, parse_body(F.col(body), "map<string,string>").alias("__texts"), F.transform(
+        F.map_values(kinds), lambda v: F.schema_of_variant(v) == "STRING").alias("__quoted"))
+    rows = parsed.select(*keep, "__quoted", F.posexplode("__texts").alias("place", "key", "__text"))
+    text = F.col("__text")
+    quoted = F.regexp_replace(F.to_json(F.array(text)), r"^\[|\]$", "")
+    value = F.when(text.isNull(), "null").when(F.get("__quoted", F.col("place")), quoted).otherwise(text)
+    return rows.select(*keep, "place", "key", value.alias("value"))
+
+
 def latest_by_seq(df: DataFrame, keys: Sequence[str], keep: Sequence[str], order: str = "seq") -> DataFrame:
     """For each key, the kept columns of the row with the highest ``order``.
 

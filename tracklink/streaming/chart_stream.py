@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklink.plans.chart import latest_lines, normalized_lines, type_latest
-from tracklink.session import fresh_folder, ship_package
+from tracklink.session import ship_package, stream_folder
 from tracklink.streaming.runner import batch_writer, latest_per_key, run_available, stream_table
 
 
 def chart_latest_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned chart maintained over a stream of chart lines."""
     ship_package(spark)
-    folder = fresh_folder(spark, "chart_stream")
+    folder = stream_folder(spark, "chart_stream")
     songs = latest_lines(normalized_lines(stream_table(spark, root, "chart_rows")))
     run_available(songs, batch_writer(f"{folder}/updates"), f"{folder}/checkpoint")
     updates = spark.read.parquet(f"{folder}/updates")

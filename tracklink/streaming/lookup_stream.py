@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.plans.lookups import with_track_info
-from tracklink.session import fresh_folder, ship_package
+from tracklink.session import ship_package, stream_folder
 from tracklink.streaming.runner import batch_writer, latest_per_key, run_available, stream_table
 
 
@@ -26,7 +26,7 @@ def daily_counts(calls: DataFrame) -> DataFrame:
 def track_lookup_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     """Requests, successes and successes with data per day, maintained over a stream."""
     ship_package(spark)
-    folder = fresh_folder(spark, "lookup_stream")
+    folder = stream_folder(spark, "lookup_stream")
     run_available(daily_counts(stream_table(spark, root, "track_calls")), batch_writer(f"{folder}/updates"),
                   f"{folder}/checkpoint")
     out = latest_per_key(spark.read.parquet(f"{folder}/updates"), ["day"])

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklink.session import fresh_folder, ship_package
+from tracklink.session import ship_package, stream_folder
 from tracklink.sources.tables import SCHEMAS
 from tracklink.streaming.runner import BATCH_COLUMN, run_available, stream_table
 
@@ -20,7 +20,7 @@ def rebuild_on_arrival(spark: SparkSession, root: str, table: str, name: str,
                        build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Stream ``table``; after each batch rebuild ``build(all landed rows)`` into the output table."""
     ship_package(spark)
-    folder = fresh_folder(spark, name)
+    folder = stream_folder(spark, name)
     landed, output = f"{folder}/landed", f"{folder}/output"
     columns = [c.strip().split(" ")[0] for c in SCHEMAS[table].split(",")]
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklink.plans.tags import cascade_result, dedup_cascade_stages, identified, labelled_rows, tag_track_rows_of
+from tracklink.plans.tags import dedup_cascade_stages, identified, labelled_rows, listed_tracks
 from tracklink.streaming.page_streams import rebuild_on_arrival
 
 
 def catalogue_of(pages: DataFrame) -> DataFrame:
-    stages = dedup_cascade_stages(labelled_rows(tag_track_rows_of(pages)))
-    return identified(cascade_result(stages["name_artist"]))
+    return identified(dedup_cascade_stages(labelled_rows(listed_tracks(pages)))["name_artist"])
 
 
 def tag_catalogue_stream(spark: SparkSession, root: str) -> DataFrame:
