@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -50,9 +51,12 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        settings = json.loads(self.tokenizer.to_str())
+        suffix = settings["model"].get("end_of_word_suffix")
         if not suffix:
             raise ValueError(f"{tokenizer_file} doesn't mark the ends of words")
+        #: For text that normalizing would leave as it is.
+        self.bare_tokenizer = Tokenizer.from_str(json.dumps(settings | {"normalizer": None}))
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith(suffix)]] = True
@@ -80,7 +84,8 @@ class WordIds:
             tails.append(tail)
         pieces = set(cores).union(tails).difference(known)
         letters = [p for p in pieces if p.isalpha()]
-        self._encode_letters(letters)
+        self._encode_letters([p for p in letters if p.islower()])
+        self._encode_letters([p for p in letters if not p.islower()])
         self._encode_any(list(pieces.difference(letters)))
         known.update(zip(new, [known[core] + known[tail] if tail else known[core] for core, tail in zip(cores, tails)]))
 
@@ -88,7 +93,10 @@ class WordIds:
         """Encodes words of letters alone as one text, cut again after each token that ends a word."""
         if not words:
             return
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        text = " ".join(words)
+        normal = text.islower() and unicodedata.is_normalized("NFC", text)
+        tokenizer = self.bare_tokenizer if normal else self.tokenizer
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
         cuts = np.flatnonzero(self.ends[ids]) + 1
         if len(cuts) != len(words):
             # Every word has at least one end; some letter was split further when lower-cased.
@@ -219,8 +227,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         final, own = f"{root}/part-{part:05d}.tokens", f"{root}/.part-{part:05d}-{uuid.uuid4().hex}"
         writer = None
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                ids, texts = (batch.column(c).slice(at, 256).to_pylist() for c in ("id", "text"))
+            for at in range(0, len(batch), 512):
+                ids, texts = (batch.column(c).slice(at, 512).to_pylist() for c in ("id", "text"))
                 for doc_id, encoded in zip(ids, words.of(texts, end)):
                     writer = writer or TokenFileWriter(store.open_output_stream(own))
                     writer.add(doc_id, encoded)
