@@ -308,26 +308,17 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
 
 
 def _listed(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose id is not among ``nodes``, found without a shuffle.
+    """``rows`` without most of those whose id is not among ``nodes``, found without shuffling texts.
 
-    Every task gets a table of ``MARKS`` bits, set where the hash of a node falls. Its size is fixed: with very
-    many nodes it lets all rows pass, and the join that follows decides in any case.
+    A table of ``MARKS`` bits, set where the hash of a node falls, is sent to all tasks. It has at most 512 rows of
+    4 KB: with very many nodes it lets all rows pass, and the join that follows decides in any case.
     """
-    place = (F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1).alias("place")  # Spark's bitmaps count from 1
-    parts = (nodes.select(place).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1  # Spark's bitmaps count from 1
+    marks = (nodes.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-    bits = np.zeros((MARKS >> 15, 1 << 12), dtype=np.uint8)
-    for part, found in parts.collect():
-        bits[part - 1] = np.frombuffer(bytes(found), dtype=np.uint8)
-    sent = rows.sparkSession.sparkContext.broadcast(bits.reshape(-1))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column("place").to_numpy(zero_copy_only=False) - 1
-            yield batch.filter(pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
-
-    placed = rows.filter("id is not null").select("*", place)
-    return placed.mapInArrow(keep, placed.schema)
+    placed = rows.withColumn("bucket", F.bitmap_bucket_number(place)).withColumn("bit", F.bitmap_bit_position(place))
+    is_set = F.expr("shiftright(cast(conv(hex(substring(bits, cast(bit div 8 + 1 as int), 1)), 16, 10) as int), cast(bit % 8 as int)) & 1 = 1")
+    return placed.join(F.broadcast(marks), (F.col("bucket") == F.col("part")) & is_set, "left_semi").drop("bucket", "bit")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
