@@ -95,3 +95,16 @@ def test_enrichment_by_isrc_keeps_every_item_once(spark, request, which):
         code = items[(r.playlist_id, r.page, r.pos)]
         want = found.get(code, (None, None)) if code else (None, None)
         assert (r.external_id_isrc, r.recording_id, r.recording_title) == (code, *want)
+
+
+def test_tag_sound(spark):
+    # Made-up tags and feature documents; a number as text, a missing document and a repeated listing are among them.
+    tracks = spark.createDataFrame([("rock", "a"), ("rock", "a"), ("rock", "b"), ("rock", "c"), ("rock", ""), ("Rock", None)],
+                                   "tag string, mbid string")
+    low = ('{"a":{"0":{"rhythm":{"bpm":100},"tonal":{"key_scale":"major"}}},'
+           '"b":{"0":{"rhythm":{"bpm":121.5},"tonal":{"key_scale":"minor"}}},"c":{"0":{"rhythm":{"bpm":"90"}}}}')
+    high = '{"a":{"0":{"highlevel":{"danceability":{"value":"danceable"}}}},"b":{"0":{"highlevel":null}}}'
+    calls = spark.createDataFrame([(1, "low", 200, low), (2, "high", 200, high), (3, "low", 500, "{}")],
+                                  "seq bigint, level string, status int, body string")
+    got = {r.tag: tuple(r)[1:] for r in lookups.tag_sound(tracks, calls).collect()}
+    assert got == {"rock": (3, 2, 110.75, 50.0, 100.0), "Rock": (0, 0, None, None, None)}

@@ -117,6 +117,13 @@ def feature_docs_export(spark: SparkSession, root: str) -> DataFrame:
     return back.select("level", "mbid", F.col("value").alias("features"))
 
 
+def playlist_chart_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The normalized playlist with each item's chart song and that song's record, written as the run's table."""
+    items = materialize(playlists.playlist_flat_normalized(spark, root).select(*playlists.KEY, "artists", "name"))
+    facts = reconcile.with_chart_facts(items, materialize(chart.chart_latest_clean(spark, root)))
+    return _write_and_read(facts, f"{_base(spark, 'reconciliation')}/chart_facts", run_stamp(spark))
+
+
 def reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     """Reconciliation by the first-hit rules, written as the run's match table."""
     stamp = run_stamp(spark)

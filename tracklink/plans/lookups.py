@@ -325,6 +325,42 @@ def catalogue_audio_features(spark: SparkSession, root: str) -> DataFrame:
     return with_features(tag_catalogue(spark, root), feature_calls_table(spark, root))
 
 
+def _of_kind(document: Column, path: str, pattern: str) -> Column:
+    """The value at ``path`` as a variant if its type matches ``pattern``, else NULL."""
+    value = F.try_variant_get(document, path, "variant")
+    return F.when(F.schema_of_variant(value).rlike(pattern), value)
+
+
+def sound_of(calls: DataFrame) -> DataFrame:
+    """(mbid, bpm, key_scale, danceability) from the latest feature documents; NULL where a value is of another type."""
+    latest = audio_features_of(calls).select("level", "mbid", F.try_parse_json("features").alias("d"))
+    paths = {"bpm": ("low", '$["0"].rhythm.bpm', "^(BIGINT|DECIMAL|DOUBLE)", "double"),
+             "key_scale": ("low", '$["0"].tonal.key_scale', "^STRING$", "string"),
+             "danceability": ("high", '$["0"].highlevel.danceability.value', "^STRING$", "string")}
+    values = latest.select("level", "mbid", *[F.try_variant_get(_of_kind(F.col("d"), path, kind), "$", target).alias(name)
+                                              for name, (_, path, kind, target) in paths.items()])
+    return values.groupBy("mbid").agg(*[F.max(F.when(F.col("level") == level, F.col(name))).alias(name)
+                                        for name, (level, *_) in paths.items()])
+
+
+def tag_sound(tracks: DataFrame, calls: DataFrame) -> DataFrame:
+    """Tempo, key and danceability of each tag's distinct recordings, from (tag, mbid) rows."""
+    listed = tracks.select("tag", F.when(F.col("mbid") != "", F.col("mbid")).alias("mbid")).distinct()
+
+    def percentage(name: str, value: str) -> Column:
+        return 100.0 * F.avg(F.when(F.col(name).isNotNull(), (F.col(name) == value).cast("int"))).alias(name)
+
+    return listed.join(sound_of(calls), "mbid", "left").groupBy("tag").agg(
+        F.count("mbid").alias("tracks"), F.count("bpm").alias("with_bpm"), F.avg("bpm").alias("mean_bpm"),
+        percentage("key_scale", "major").alias("major_pct"), percentage("danceability", "danceable").alias("danceable_pct"))
+
+
+def tag_audio_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How the tracks of each harvested tag sound."""
+    from tracklink.plans.tags import listed_tracks, tag_pages_table
+    return tag_sound(listed_tracks(tag_pages_table(spark, root)), feature_calls_table(spark, root))
+
+
 def feature_call_report(calls: DataFrame) -> DataFrame:
     """Requests, successes and empty ('{}') bodies per level."""
     m = parse_body(F.col("body"), FEATURES_BODY)
