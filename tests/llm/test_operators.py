@@ -297,6 +297,18 @@ def test_main_text(spark):
                      5: "", 6: "", None: "Half a page"}
 
 
+@pytest.mark.parametrize("around", [
+    "<body class='has-sidebar no-cookie'><article>{}</article>", "<body class=sidebar><main id=comments class='ad'>{}</main>",
+    "<body><div class='banner'><article class='comments-open'>{}</article></div>", "<body><form id=f><article>{}</article></form>",
+    "<body><form id=f><div class='no-sidebar'>{}</div></form>", "<body><div class='sidebar'><div>{}</div></div>"])
+def test_names_of_elements_that_hold_the_article(around):
+    pages = ["<html>" + around.format(f"<h1>{t}</h1><p>Text of {t}</p><div class='x share'>Send</div>") + "<footer>End</footer></html>"
+             for t in ("one", "two")]
+    for some in (pages, pages[:1]):
+        wrapper = main_text.infer(some)
+        assert [wrapper.extract(main_text.blocks(p)) for p in some] == ["one\n\nText of one", "two\n\nText of two"][:len(some)]
+
+
 def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert 4 <= len(corpus_pipeline.STAGES) <= 5

@@ -33,21 +33,23 @@ BLOCKS = frozenset("""address article aside blockquote body caption dd details d
 form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul""".split())
 HIDDEN = frozenset("script style template noscript iframe svg object select textarea button title head".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements around the article, and words in the class or id of such elements.
+#: Elements around the article, and class names or ids of such elements.
 AROUND = frozenset("nav aside footer form dialog".split())
 AROUND_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer
 menu modal nav navbar newsletter notice popup promo related share sidebar social sponsored subscribe""".split())
+#: Elements that hold the article, whatever their class says.
+HOLDERS = frozenset("html body main article".split())
 #: Elements that an opening tag of the same group ends.
 SIBLINGS = [frozenset(g.split()) for g in ("li", "dt dd", "td th", "tr", "option")]
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMED = re.compile(r"""(?<![^\s"'])(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
 def blocks(html: str) -> list[tuple[str, str]]:
     """(path, text) of every text block outside hidden elements, in page order.
 
-    A path names the open block elements, with class and id words that mark what surrounds an article.
+    A path names the open block elements, with class names and ids that mark what surrounds an article.
     White space in a block becomes one space and character references are decoded.
     """
     out: list[tuple[str, str]] = []
@@ -102,22 +104,66 @@ def blocks(html: str) -> list[tuple[str, str]]:
 
 
 def _step(name: str, attributes: str) -> str:
-    words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())} if attributes else ()
-    around = sorted(AROUND_NAMES.intersection(words))
-    return ".".join([name, *around])
+    if not attributes or name in HOLDERS:
+        return name
+    names = {w for m in _NAMED.finditer(attributes) for w in m[1].strip("\"'").lower().split()}
+    return ".".join([name, *sorted(AROUND_NAMES.intersection(names))])
 
 
-def is_around(path: str) -> bool:
-    """Whether a path leads through a menu, footer, sidebar, form, notice, advert or comments."""
+def is_around(path: str, home: str = "") -> bool:
+    """Whether a path leads, below ``home``, through a menu, footer, sidebar, form, notice, advert or comments.
+
+    Elements that contain ``home`` don't count: a form or a column called sidebar may hold the whole page.
+    """
+    above = home.count("/") + 1 if home else 0
     inside = False
-    for step in path.split("/"):
+    for k, step in enumerate(path.split("/")):
         name, *names = step.split(".")
-        if name in AROUND or names or (name == "header" and not inside):
+        if k >= above and (name in AROUND or names or (name == "header" and not inside)):
             return True
         inside = inside or name in ("article", "main")
     return False
 
 
+def article_element(sizes: dict[str, int]) -> str:
+    """The path of the element that holds the article, from the characters of text on each path.
+
+    It is an ``article`` or ``main`` if there is one, else the deepest element with most of the text. Text in menus,
+    forms, sidebars and the like counts only if there is no other: then one of them holds the whole page.
+    """
+    above = {path: _prefixes(path) for path in sizes}
+    marked = {p for prefixes in above.values() for p in prefixes if p.rpartition("/")[2] in ("article", "main")}
+    if marked := [p for p in marked if not is_around(p)] or list(marked):
+        weight = dict.fromkeys(marked, 0)
+        for path, prefixes in above.items():
+            for p in prefixes:
+                if p in weight and not is_around(path, p):
+                    weight[p] += sizes[path]
+        return max(marked, key=lambda p: (weight[p], len(p), p))
+    free = {path: size for path, size in sizes.items() if not is_around(path)}
+    if not free and sizes:
+        # The outermost element of each path that is around something; the one with most text holds the page.
+        held: dict[str, dict[str, int]] = {}
+        for path, size in sizes.items():
+            outer = next(p for p in above[path] if is_around(p))
+            if not is_around(path, outer):
+                held.setdefault(outer, {})[path] = size
+        free = max(held.values(), key=lambda texts: sum(texts.values()), default={})
+    weight = {}
+    for path, size in free.items():
+        for p in above[path]:
+            weight[p] = weight.get(p, 0) + size
+    # Paragraphs and the like are never a whole article.
+    large = [p for p in weight if 2 * weight[p] > sum(free.values())
+             and p.rpartition("/")[2].split(".")[0] in ("div", "section", "td", "body", "html", "form")]
+    return max(large, key=len, default="")
+
+
+def _prefixes(path: str) -> list[str]:
+    steps = path.split("/")
+    return ["/".join(steps[:k]) for k in range(1, len(steps) + 1)]
+
+
 class Wrapper:
     """Steps [path, text or None for a slot, characters seen, repeated, optional] shared by a host's pages."""
 
@@ -153,18 +199,13 @@ class Wrapper:
 
     def locate(self) -> None:
         """Finds the element that holds the article."""
-        weight: dict[str, int] = {}
-        slots = [s for s in self.steps or [] if not is_around(s[0])]
-        slots = [s for s in slots if s[1] is None] or slots
+        free = [s for s in self.steps or [] if not is_around(s[0])] or self.steps or []
+        marked = [s for s in self.steps or [] if {"article", "main"}.intersection(s[0].split("/"))]
+        slots = marked or [s for s in free if s[1] is None] or free
+        sizes: dict[str, int] = {}
         for path, _, size, *_ in slots:
-            steps = path.split("/")
-            for k in range(1, len(steps) + 1):
-                weight["/".join(steps[:k])] = weight.get("/".join(steps[:k]), 0) + size
-        whole = sum(s[2] for s in slots)
-        marked = [p for p in weight if p.rpartition("/")[2] in ("article", "main")]
-        # The deepest element with most of the text; paragraphs and the like are never a whole article.
-        large = [p for p in weight if 2 * weight[p] > whole and p.rpartition("/")[2] in ("div", "section", "td", "body", "html")]
-        self.home = (max(marked, key=lambda p: (weight[p], len(p))) if marked else max(large, key=len, default=""))
+            sizes[path] = sizes.get(path, 0) + size
+        self.home = article_element(sizes)
 
     def extract(self, page: list[tuple[str, str]]) -> str:
         """The article's blocks joined by blank lines."""
@@ -175,7 +216,7 @@ class Wrapper:
             own.locate()
         template = own.constant_blocks()
         return "\n\n".join(text for path, text in page
-                           if _below(path, own.home) and not is_around(path) and (path, text) not in template)
+                           if _below(path, own.home) and not is_around(path, own.home) and (path, text) not in template)
 
     def constant_blocks(self) -> set[tuple[str, str]]:
         """Blocks that are the same on all of a host's pages, where no element marks the article.
@@ -183,7 +224,7 @@ class Wrapper:
         A marked article is taken whole, as are pages without anything that differs.
         """
         marked = (self.home or "").rpartition("/")[2] in ("article", "main")
-        if marked or all(s[1] is not None or is_around(s[0]) for s in self.steps or []):
+        if marked or all(s[1] is not None or is_around(s[0], self.home or "") for s in self.steps or []):
             return set()
         return {(s[0], s[1]) for s in self.steps if s[1] is not None and not s[4]}
 
