@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -101,6 +102,21 @@ def test_near_groups(docs, rows, nothing, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_dedup.near_groups(docs, 5).collect() if r.doc_id is not None} == group
 
 
+def test_many_short_near_copies_are_compared_in_bounded_memory(spark):
+    few, many = near_dedup.TILE_ROWS, 4 * near_dedup.TILE_ROWS + 1
+    nodes = spark.range(few + many).selectExpr("id", f"if(id < {few}, 0L, {few}L) as group")
+    tiles = near_dedup.cluster_tiles(nodes, nodes.selectExpr("id", "46L as n_shingles"))
+    assert {r.group: r.tiles for r in tiles.collect()} == {0: 1, few: 5}
+
+    n = 3000
+    sets = [np.append(np.arange(40, dtype=np.uint64), np.uint64(100 + i)) for i in range(n)]
+    tracemalloc.start()
+    pairs = sum(len(i) for i, _ in near_dedup.linked(sets, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == n * (n - 1) // 2 and peak < 16 * n * n
+
+
 def test_one_of_each_group_keeps_columns(docs, rows):
     kept = near_dedup.one_of_each_group(docs)
     _, group = brute_components(rows, 5)

@@ -32,8 +32,10 @@ from tracklink.session import ship_package
 MINIMA, BAND, BITS = 128, 4, 4
 #: How far an estimate may lie below the threshold before a pair is dropped: over five standard deviations.
 MARGIN = 0.2
-#: Most signatures of a tile, and most shingles of a tile of full sets.
+#: Most rows of a tile, and most shingles of a tile of full sets.
 TILE_ROWS, TILE_SHINGLES = 2048, 1 << 20
+#: Full sets compared with all others of a task at a time.
+STRIP = 256
 #: Bits of the table that keeps unclustered texts out of a shuffle: 2 MB.
 MARKS = 1 << 24
 
@@ -205,15 +207,18 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         label = np.arange(len(ids))
         for a, b in zip(starts[:-1], starts[1:]):
             if b - a > 1:
-                i, j = linked([np.frombuffer(s, dtype=np.uint64) for s in sets[a:b]], percent)
-                if len(i):
+                for i, j in linked([np.frombuffer(s, dtype=np.uint64) for s in sets[a:b]], percent):
                     label = _labels(len(ids), i + a, j + a, label)
         yield _forest(ids, label)
 
 
-def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i, j) of sets of distinct values with 100 * intersection >= percent * union."""
+def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) of sets of distinct values with 100 * intersection >= percent * union, a strip of rows at a time.
+
+    Only the sizes of intersections are held for all pairs, in four bytes each.
+    """
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    strips = [slice(k, k + STRIP) for k in range(0, len(sets), STRIP)]
     if len(sets) == 2:
         common = np.array([[0, len(np.intersect1d(*sets, assume_unique=True))], [0, 0]])
     else:
@@ -221,15 +226,20 @@ def linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray
         row = np.repeat(np.arange(len(sets)), sizes)
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
-        common = np.zeros((len(sets), len(sets)))
+        common = np.zeros((len(sets), len(sets)), dtype=np.int32)
         width = max(256, (1 << 22) // len(sets))
         for low in range(0, len(values), width):
             a, b = np.searchsorted(column, [low, low + width])
             part = np.zeros((len(sets), min(width, len(values) - low)), dtype=np.float32)
             part[row[a:b], column[a:b] - low] = 1
-            common += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - common
-    return np.nonzero(np.triu(100 * common >= percent * union, 1))
+            for strip in strips:
+                common[strip, strip.start:] += (part[strip] @ part[strip.start:].T).astype(np.int32)
+    for strip in strips:
+        shared = common[strip, strip.start:].astype(np.int64)
+        union = sizes[strip, None] + sizes[None, strip.start:] - shared
+        i, j = np.nonzero(np.triu(100 * shared >= percent * union, 1))
+        if len(i):
+            yield i + strip.start, j + strip.start
 
 
 def _tiled(rows: DataFrame, tiles) -> DataFrame:
@@ -295,18 +305,25 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     clusters = components(forest)
 
     clustered = clusters.select(F.col("node").alias("id"), F.col("component").alias("group"))
-    weight = clustered.join(classes.select("id", "n_shingles"), "id").groupBy("group").agg(F.sum("n_shingles").alias("weight"))
-    clustered = stored(clustered.join(stored(weight, "cluster-sizes"), "group"), "clusters")
-    full = _listed(rows, clustered).join(clustered, "id").select("id", "text", "group", "weight")
-    full = full.mapInArrow(lambda batches: _sets(batches, shingle_words), "id bigint, group bigint, weight bigint, shingles binary")
-    tiles = F.ceil(F.col("weight") / TILE_SHINGLES)
-    links = _by_tile(_tiled(full, tiles).select("id", "shingles", *TILE), lambda batches: _confirmed(batches, percent))
+    clustered = stored(clustered.join(stored(cluster_tiles(clustered, classes), "cluster-sizes"), "group"), "clusters")
+    full = _listed(rows, clustered).join(clustered, "id").select("id", "text", "group", "tiles")
+    full = full.mapInArrow(lambda batches: _sets(batches, shingle_words), "id bigint, group bigint, tiles bigint, shingles binary")
+    links = _by_tile(_tiled(full, F.col("tiles")).select("id", "shingles", *TILE), lambda batches: _confirmed(batches, percent))
     found = components(links)
 
     copies = led.filter("id != leader").select("id", "leader")
     return _assigned(sketches, copies, found, id_col)
 
 
+def cluster_tiles(clustered: DataFrame, sets: DataFrame) -> DataFrame:
+    """(group, tiles): into how many tiles the full sets of each cluster are cut.
+
+    Both shingles and rows of a tile are bounded: many short texts have few shingles but as many pairs as long ones.
+    """
+    tiles = F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count(F.lit(1)) / TILE_ROWS))
+    return clustered.join(sets.select("id", "n_shingles"), "id").groupBy("group").agg(tiles.alias("tiles"))
+
+
 def _listed(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """``rows`` without most of those whose id is not among ``nodes``, found without shuffling texts.
 
@@ -326,9 +343,9 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
     for batch in batches:
         for run in word_runs(batch.column("text"), flags):
             values, first = shingle_sets(run, shingle_words)
-            part = [batch.column(c).slice(run.rows.start, len(run.rows)) for c in ("id", "group", "weight")]
+            part = [batch.column(c).slice(run.rows.start, len(run.rows)) for c in ("id", "group", "tiles")]
             sets = pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*part, sets], names=["id", "group", "weight", "shingles"])
+            yield pa.RecordBatch.from_arrays([*part, sets], names=["id", "group", "tiles", "shingles"])
 
 
 def _assigned(sketches: DataFrame, copies: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
