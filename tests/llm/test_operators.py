@@ -325,6 +325,17 @@ def test_names_of_elements_that_hold_the_article(around):
         assert [wrapper.extract(main_text.blocks(p)) for p in some] == ["one\n\nText of one", "two\n\nText of two"][:len(some)]
 
 
+def test_wrappers_come_from_all_pages(spark, monkeypatch):
+    """On a large host one article in forty opens with another heading, and the menu is missing on one page."""
+    monkeypatch.setattr(main_text, "FAN", 2)
+    menu = "<div><ul><li>Start<li>Contact</ul></div>"
+    heads = ["Report" if i % 40 else "Comment" for i in range(200)]
+    pages = [(i, "https://c.example/x", f"<body>{menu if i else ''}<section><h2>{h}</h2><p>Text number {i}</p></section></body>")
+             for i, h in enumerate(heads)]
+    rows = spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(7)
+    assert {r.page_id: r.text for r in main_text.main_texts(rows).collect()} == {i: f"{h}\n\nText number {i}" for i, h in enumerate(heads)}
+
+
 def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert 4 <= len(corpus_pipeline.STAGES) <= 5

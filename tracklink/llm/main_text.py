@@ -1,9 +1,10 @@
 """Main text of web pages by wrappers inferred from pages of the same host.
 
-A page is read as a row of text blocks, each with the path of elements around it. Pages of one host are aligned one
-after another into a wrapper, a regular expression without unions over such paths: where two pages agree the step
-stays, runs of blocks on one path become a repeated step, blocks found on only some pages an optional one, and text
-that differs between pages a slot, while text that never differs belongs to the template.
+A page is read as a row of text blocks, each with the path of elements around it. A host's wrapper is a regular
+expression without unions over such paths, in which every element is a repeated group of optional children. Aligning
+two pages unites their elements and keeps, for each element, the text that both have in it: text that never differs
+belongs to the template, all other text is a slot. The order of alignment doesn't matter, so tasks align the pages they
+read, and their results are aligned in a tree until each host has one wrapper of all its pages.
 
 The wrapper tells where the article lies: inside ``article`` or ``main`` if the host uses them, else in the
 deepest element with most of the slots' text. A page is aligned with its host's wrapper, and the article's blocks
@@ -14,20 +15,21 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklink.llm.tables import stored
 from tracklink.session import ship_package
 
-#: Wrappers are inferred from about this many pages of a host, none longer than this many bytes.
-SAMPLE_PAGES, SAMPLE_BYTES = 12, 512 << 10
+#: Tasks whose wrappers of a host are aligned at once, and elements and texts that a task holds before it passes them on.
+FAN, HELD = 64, 1 << 18
 
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul""".split())
@@ -164,69 +166,93 @@ def _prefixes(path: str) -> list[str]:
     return ["/".join(steps[:k]) for k in range(1, len(steps) + 1)]
 
 
-class Wrapper:
-    """Steps [path, text or None for a slot, characters seen, repeated, optional] shared by a host's pages."""
+class Shared:
+    """Elements of a host's pages by path: [pages, blocks and characters right in it, text that all those pages have in it].
+
+    The text is kept as {step and hash: characters} of the blocks one step below the element.
+    """
 
-    def __init__(self, steps: list[list] | None = None, home: str | None = None):
-        self.steps, self.home = steps, home
+    def __init__(self, elements: dict[str, list] | None = None):
+        self.elements = elements or {}
 
     @staticmethod
-    def of_page(page: list[tuple[str, str]]) -> list[list]:
-        """The page's own wrapper: neighbouring blocks on one path are one repeated step."""
-        steps: list[list] = []
+    def of_page(page: list[tuple[str, str]]) -> Shared:
+        elements: dict[str, list] = {}
         for path, text in page:
-            if steps and steps[-1][0] == path:
-                steps[-1][1:4] = [None, steps[-1][2] + len(text), True]
-            else:
-                steps.append([path, text, len(text), False, False])
-        return steps
-
-    def align(self, page: list[tuple[str, str]]) -> None:
-        """Generalises the wrapper so that it also matches ``page``."""
-        new = self.of_page(page)
-        if self.steps is None:
-            self.steps = new
-            return
-        out: list[list] = []
-        match = SequenceMatcher(None, [s[0] for s in self.steps], [s[0] for s in new], autojunk=False)
-        for kind, a, b, c, d in match.get_opcodes():
-            if kind == "equal":
-                for old, other in zip(self.steps[a:b], new[c:d]):
-                    out.append([old[0], old[1] if old[1] == other[1] else None, old[2] + other[2], old[3] or other[3], old[4]])
+            if path not in elements:
+                for p in ["", *_prefixes(path)]:
+                    elements.setdefault(p, [1, 0, 0, {}])
+            elements[path][1] += 1
+            elements[path][2] += len(text)
+            above, _, step = path.rpartition("/")
+            texts, key = elements[above][3], f"{step} {_hash(path, text)}"
+            texts[key] = texts.get(key, 0) + len(text)
+        return Shared(elements)
+
+    def align(self, other: Shared) -> int:
+        """Takes in the pages of ``other``; returns by how much this has grown."""
+        grown = 0
+        for path, theirs in other.elements.items():
+            own = self.elements.get(path)
+            if own is None:
+                self.elements[path] = theirs
+                grown += 1 + len(theirs[3])
             else:
-                out += [[*s[:4], True] for s in self.steps[a:b] + new[c:d]]
-        self.steps = out
-
-    def locate(self) -> None:
-        """Finds the element that holds the article."""
-        free = [s for s in self.steps or [] if not is_around(s[0])] or self.steps or []
-        marked = [s for s in self.steps or [] if {"article", "main"}.intersection(s[0].split("/"))]
-        slots = marked or [s for s in free if s[1] is None] or free
-        sizes: dict[str, int] = {}
-        for path, _, size, *_ in slots:
-            sizes[path] = sizes.get(path, 0) + size
-        self.home = article_element(sizes)
+                texts = {k: min(size, theirs[3][k]) for k, size in own[3].items() if k in theirs[3]}
+                grown += len(texts) - len(own[3])
+                own[:] = [*(a + b for a, b in zip(own[:3], theirs[:3])), texts]
+        return grown
+
+    def wrapper(self) -> Wrapper:
+        """Where the article lies, and which text belongs to the template."""
+        sizes = {path: e[2] for path, e in self.elements.items() if e[1]}
+        slots, same = dict(sizes), []
+        for above, (pages, _, _, texts) in self.elements.items():
+            for key, size in texts.items() if pages > 1 else ():
+                step, name = key.split(" ")
+                path = f"{above}/{step}" if above else step
+                same.append((path, name, pages))
+                slots[path] -= pages * size
+        slots = {path: size for path, size in slots.items() if size > 0}
+        whole = any({"article", "main"}.intersection(path.split("/")) for path in sizes)
+        if all(map(is_around, slots)):
+            # Either copies of one article, or a form or the like that holds the whole page.
+            whole = whole or sum(size for path, size in sizes.items() if not is_around(path)) >= sum(slots.values())
+        home = article_element(sizes if whole else slots)
+        return Wrapper(home, self._template(home, slots, same))
+
+    def _template(self, home: str, slots: dict[str, int], same: list[tuple[str, str, int]]) -> list[str]:
+        """Text that is the same on all pages with the element around it, where that element is on most pages.
+
+        A marked article is taken whole, as are pages without anything that differs.
+        """
+        if home.rpartition("/")[2] in ("article", "main") or not any(_inside(path, home) for path in slots):
+            return []
+        most = self.elements[home][0] / 2
+        return sorted(name for path, name, pages in same if pages > most and _inside(path, home))
+
+
+class Wrapper:
+    """The path of the element that holds the article, and hashes of the template's text in it."""
+
+    def __init__(self, home: str | None = None, template: Iterable[str] = ()):
+        self.home, self.template = home, frozenset(template)
 
     def extract(self, page: list[tuple[str, str]]) -> str:
         """The article's blocks joined by blank lines."""
         own = self
         if not any(_below(path, self.home) for path, _ in page):
-            own = Wrapper()  # built unlike the host's other pages
-            own.align(page)
-            own.locate()
-        template = own.constant_blocks()
+            own = Shared.of_page(page).wrapper()  # built unlike the host's other pages
         return "\n\n".join(text for path, text in page
-                           if _below(path, own.home) and not is_around(path, own.home) and (path, text) not in template)
+                           if _inside(path, own.home) and not (own.template and _hash(path, text) in own.template))
 
-    def constant_blocks(self) -> set[tuple[str, str]]:
-        """Blocks that are the same on all of a host's pages, where no element marks the article.
 
-        A marked article is taken whole, as are pages without anything that differs.
-        """
-        marked = (self.home or "").rpartition("/")[2] in ("article", "main")
-        if marked or all(s[1] is not None or is_around(s[0], self.home or "") for s in self.steps or []):
-            return set()
-        return {(s[0], s[1]) for s in self.steps if s[1] is not None and not s[4]}
+def _hash(path: str, text: str) -> str:
+    return blake2b(f"{path}\n{text}".encode(), digest_size=8).hexdigest()
+
+
+def _inside(path: str, home: str | None) -> bool:
+    return _below(path, home) and not is_around(path, home or "")
 
 
 def _below(path: str, home: str | None) -> bool:
@@ -235,34 +261,68 @@ def _below(path: str, home: str | None) -> bool:
 
 def infer(pages: list[str]) -> Wrapper:
     """The wrapper of one host's pages."""
-    wrapper = Wrapper()
+    shared = Shared()
     for html in pages:
-        if page := blocks(html):
-            wrapper.align(page)
-    wrapper.locate()
-    return wrapper
+        shared.align(Shared.of_page(blocks(html)))
+    return shared.wrapper()
+
+
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages of a task, aligned by host."""
+    part, held, hosts = TaskContext.get().partitionId(), 0, {}
+
+    def packed() -> pa.RecordBatch:
+        shared = [json.dumps(s.elements) for s in hosts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(hosts), pa.string()), pa.array([part] * len(hosts), pa.int64()),
+                                           pa.array(shared, pa.string())], names=["host", "part", "shared"])
+
+    for batch in batches:
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+            held += hosts.setdefault(host, Shared()).align(Shared.of_page(blocks(html)))
+            if held > HELD:
+                yield packed()
+                held, hosts = 0, {}
+    yield packed()
+
+
+def _unite(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Aligns the rows of a host, and the last time makes its wrapper."""
+    def unite(group: pd.DataFrame) -> pd.DataFrame:
+        whole = Shared()
+        for text in group["shared"]:
+            whole.align(Shared(json.loads(text)))
+        wrapper = whole.wrapper() if last else None
+        found = [wrapper.home, sorted(wrapper.template)] if wrapper else whole.elements
+        return group[["host", "part"]].head(1).assign(shared=json.dumps(found))
+
+    return unite
+
+
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, wrapper) from all pages (host, html): no task reads more than its own pages or ``FAN`` tasks' results."""
+    shared = stored(pages.select("host", "html").mapInArrow(_learn, "host string, part bigint, shared string"), "shared-text")
+    most = shared.agg(F.max("part")).first()[0] or 0
+    while True:
+        last = most < FAN
+
+        groups = shared.withColumn("part", F.expr(f"part div {FAN}")).groupBy("host", "part")
+        shared = stored(groups.applyInPandas(_unite(last), shared.schema), "shared-text")
+        if last:
+            return shared.select("host", F.col("shared").alias("wrapper"))
+        most //= FAN
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per input row: (id, url, text), ``text`` being '' for pages without an article or with NULL html.
 
-    Pages whose url is NULL or has no host share one wrapper. Each host's wrapper comes from a sample of its
-    pages chosen by hash; every page is then read whole. Other columns are not read.
+    Pages whose url is NULL or has no host share one wrapper. Each host's wrapper comes from all its
+    pages. Other columns are not read.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z]+://([^/?#]+)", 1), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
                         host.alias("host"))
-    share = rows.groupBy("host").agg((F.lit(float(SAMPLE_PAGES)) / F.count(F.lit(1))).alias("share"))
-    place = F.pmod(F.xxhash64("url", "id"), F.lit(1 << 20))
-    sample = (rows.join(stored(share, "host-shares"), "host").filter(place < F.col("share") * (1 << 20))
-              .filter(F.octet_length("html") <= SAMPLE_BYTES).select("host", "html"))
-
-    def wrap(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer(sorted(group["html"]))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [json.dumps([wrapper.steps, wrapper.home])]})
-
-    wrappers = stored(sample.groupBy("host").applyInPandas(wrap, "host string, wrapper string"), "wrappers")
+    wrappers = host_wrappers(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str | None, Wrapper] = {}
