@@ -336,6 +336,19 @@ def test_wrappers_come_from_all_pages(spark, monkeypatch):
     assert {r.page_id: r.text for r in main_text.main_texts(rows).collect()} == {i: f"{h}\n\nText number {i}" for i, h in enumerate(heads)}
 
 
+def test_template_inside_marked_articles():
+    def texts(articles):
+        pages = [f"<body><main><article>{a}</article></main></body>" for a in articles]
+        wrapper = main_text.infer(pages)
+        return [wrapper.extract(main_text.blocks(p)) for p in pages]
+
+    notice = "<div class='box'>Read our new book</div><p>Sent from our office</p>"
+    articles = [f"<h1>Title {i}</h1><p>Text {i}</p>{notice}<p>End {i}</p>" + "<ul><li>Only here</ul>" * (i == 2) for i in range(5)]
+    assert texts(articles) == [f"Title {i}\n\nText {i}\n\nEnd {i}" + "\n\nOnly here" * (i == 2) for i in range(5)]
+    # Two versions of one article keep the paragraphs that they share.
+    assert texts(["<h1>A</h1><p>B</p><p>C</p><p>D</p>", "<h1>A</h1><p>B</p><p>C</p><p>E</p>"]) == ["A\n\nB\n\nC\n\nD", "A\n\nB\n\nC\n\nE"]
+
+
 def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     assert 4 <= len(corpus_pipeline.STAGES) <= 5

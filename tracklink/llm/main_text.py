@@ -30,6 +30,8 @@ from tracklink.session import ship_package
 
 #: Tasks whose wrappers of a host are aligned at once, and elements and texts that a task holds before it passes them on.
 FAN, HELD = 64, 1 << 18
+#: Up to so many pages whose marked articles agree in most blocks are taken for versions of one article.
+VERSIONS = 4
 
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul""".split())
@@ -224,12 +226,17 @@ class Shared:
     def _template(self, home: str, slots: dict[str, int], same: list[tuple[str, str, int]]) -> list[str]:
         """Text that is the same on all pages with the element around it, where that element is on most pages.
 
-        A marked article is taken whole, as are pages without anything that differs.
+        Pages without anything that differs are taken whole, as are versions of one article.
         """
-        if home.rpartition("/")[2] in ("article", "main") or not any(_inside(path, home) for path in slots):
+        if not any(_inside(path, home) for path in slots):
             return []
-        most = self.elements[home][0] / 2
-        return sorted(name for path, name, pages in same if pages > most and _inside(path, home))
+        pages = self.elements[home][0]
+        found = sorted(name for path, name, n in same if 2 * n > pages and _inside(path, home))
+        if pages <= VERSIONS and home.rpartition("/")[2] in ("article", "main"):
+            blocks_inside = sum(e[1] for path, e in self.elements.items() if _inside(path, home))
+            if 2 * pages * len(found) > blocks_inside:
+                return []
+        return found
 
 
 class Wrapper:
