@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklink.llm.decontamination import clean_documents
+from tracklink.llm.decontamination import without_benchmark
 from tracklink.llm.mixing import mixed_documents
 from tracklink.llm.near_dedup import one_of_each_group
 from tracklink.llm.quality import fit_quality, good_documents
@@ -30,8 +30,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any ten-word window of a benchmark item."""
-    return clean_documents(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents without any ten-word window of a benchmark item; shorter items are cut out of their texts."""
+    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -170,6 +170,15 @@ def test_benchmark_windows(spark, docs, rows, nothing):
     assert all(len(word.findall(lower(cut[i]))) == n - len(hit) for i, (n, hit, _) in expected.items())
 
 
+def test_short_benchmark_items_cost_no_documents(spark, tmp_path):
+    long = "one two three four five six seven eight nine ten eleven"
+    items = [("a", "Of the"), ("b", long), ("c", None), ("d", "...")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "End of the day"), (2, f"Of the {long}"), (3, "Nothing"), (4, None)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "End  day", 3: "Nothing", 4: None}
+
+
 def test_source_mix(docs, rows, nothing):
     plan = mixing.copy_plan(docs).collect()
     assert len(plan) == len(rows)

@@ -23,6 +23,7 @@ from tracklink.session import ship_package
 #: Largest text of the items broadcast at once.
 BLOCK_BYTES = 16 << 20
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _NOT_WORD = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -144,10 +145,23 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, remove: str = "docume
         *[(F.col("__cut") if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                      item_text_col: str = "text", **columns) -> DataFrame:
+    """``docs`` without those that hold a full window of an item; of shorter items only the words are cut.
+
+    An item of a few common words says nothing about the document around it.
+    """
+    columns |= {"window": window, "text_col": text_col, "item_text_col": item_text_col}
+    words = F.regexp_count(F.col(item_text_col), F.lit(_WORD))
+    rest = clean_documents(docs, benchmark.filter(words >= window), **columns)
+    short = benchmark.filter((words > 0) & (words < window))
+    return rest if short.isEmpty() else clean_documents(rest, short, remove="spans", **columns)
+
+
 def _cut(texts, spans):
     import json
 
-    word = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    word = re.compile(_WORD)
 
     def one(text: str, where: str) -> str:
         words = [m.span() for m in word.finditer(text)]
