@@ -12,14 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklink.llm.bpe_codec import decode_ids, encode_texts
 from tracklink.llm.decontamination import find_benchmark
 from tracklink.llm.exact_dedup import exact_groups
 from tracklink.llm.language import fit_languages, identify
 from tracklink.llm.main_text import main_texts
 from tracklink.llm.mixing import copy_plan
 from tracklink.llm.near_dedup import near_groups
+from tracklink.llm.periodic import periodic_runs
 from tracklink.llm.personal_data import KINDS, find_personal_data
 from tracklink.llm.quality import fit_quality, with_quality
+from tracklink.llm.resampling import resample
 from tracklink.llm.tables import read_table, shared_folder
 from tracklink.llm.token_counts import token_counts
 from tracklink.llm.token_files import read_token_files, write_token_files
@@ -102,3 +105,29 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates by four-word shingles."""
     return near_groups(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def encoding_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = tokenizer("byte_bpe_50k.json")
+    back = decode_ids(encode_texts(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return back.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn so that they resemble the benchmark, with the weight of every document."""
+    drawn = resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """For every document its number of periodic runs, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    length, start, period = longest["length"], -longest["before"], -longest["shorter"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("bigint").alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
