@@ -281,6 +281,44 @@ def test_forward_pass_sums_all_segmentations():
     assert np.exp(lattice.forward(["ab"], prob))[0, 0] == pytest.approx(by_hand)
 
 
+def test_long_words_keep_their_scores_finite(spark):
+    """Forty letters that no piece covers, in a training text and in a scored one."""
+    words = [("x", "aba", 3), ("y", "bab", 3), ("x", "q" * 40, 1), ("y", "é" * 40, 1)]
+    model = language.LanguageModel.fit(words, ["a", "b", "ab", "▁a", "▁"])
+    assert np.isfinite(model.prob).all()
+    rows = [(1, "aba " + "w" * 40), (2, "bab bab " + "w" * 400), (3, "½ ² 3"), (4, "½aba²aba")]
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(spark.createDataFrame(rows, "doc_id int, text string"), model).collect()}
+    assert [found[k][0] for k in (1, 2, 3, 4)] == ["x", "y", "und", "x"] and all(0 <= score <= 1 for _, score in found.values())
+
+
+def test_scores_of_random_words():
+    """Against a plain sum over all segmentations."""
+    rng, pieces = random.Random(3), ["▁", "a", "b", "c", "ab", "bc", "▁a", "▁ab", "abc", "cab"]
+    lattice = language.Lattice(pieces)
+    prob = np.concatenate([[0], np.random.default_rng(3).random(len(pieces)) / 10, [1e-9]])[:, None]
+
+    def total(text):
+        ends = [(k, prob[pieces.index(text[:k]) + 1, 0]) for k in range(1, len(text) + 1) if text[:k] in pieces]
+        if text and text[0] not in pieces:
+            ends.append((1, 1e-9))
+        return sum(p * total(text[k:]) for k, p in ends) if text else 1.0
+
+    words = ["".join(rng.choice("abcd") for _ in range(rng.randint(1, 9))) for _ in range(60)]
+    assert lattice.forward(words, prob)[:, 0] == pytest.approx([np.log(total("▁" + w)) for w in words])
+
+
+def test_models_learn_from_long_texts(spark):
+    """Labelled texts that are all long, made up of a few words."""
+    texts = [("x", "aba baa " * 9000), ("y", "bbb bab " * 9000)] * 3
+    rows = spark.createDataFrame([(k, lang, text, int(lang == "x")) for k, (lang, text) in enumerate(texts)],
+                                 "doc_id int, lang string, text string, quality int")
+    model = language.fit_languages(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert model.languages == ["x", "y"]
+    fitted = quality.fit_quality(rows, rows)
+    scores = {r.doc.lang: r.score for r in quality.with_quality(rows, fitted).collect()}
+    assert scores["x"] > 0.5 > scores["y"]
+
+
 def test_quality(spark, medium, docs):
     from tracklink.llm import queries
 
@@ -351,11 +389,26 @@ def test_template_inside_marked_articles():
         wrapper = main_text.infer(pages)
         return [wrapper.extract(main_text.blocks(p)) for p in pages]
 
-    notice = "<div class='box'>Read our new book</div><p>Sent from our office</p>"
-    articles = [f"<h1>Title {i}</h1><p>Text {i}</p>{notice}<p>End {i}</p>" + "<ul><li>Only here</ul>" * (i == 2) for i in range(5)]
-    assert texts(articles) == [f"Title {i}\n\nText {i}\n\nEnd {i}" + "\n\nOnly here" * (i == 2) for i in range(5)]
-    # Two versions of one article keep the paragraphs that they share.
-    assert texts(["<h1>A</h1><p>B</p><p>C</p><p>D</p>", "<h1>A</h1><p>B</p><p>C</p><p>E</p>"]) == ["A\n\nB\n\nC\n\nD", "A\n\nB\n\nC\n\nE"]
+    notice = "<div class='box'>Read our new book<p>Sent from our office</p></div>"
+    bodies = [f"Article number {i} is longer than the notice in its middle" for i in range(5)]
+    articles = [f"<h1>Title {i}</h1><h2>Summary</h2><p>{b}</p>{notice}<p>End {i}</p>" + "<ul><li>Only here</ul>" * (i == 2)
+                for i, b in enumerate(bodies)]
+    # A heading that opens every article stays.
+    assert texts(articles) == [f"Title {i}\n\nSummary\n\n{b}\n\nEnd {i}" + "\n\nOnly here" * (i == 2) for i, b in enumerate(bodies)]
+    # Versions of one article keep the paragraphs that they share, however many there are.
+    for count in (2, 4, 5, 30):
+        versions = [f"<h1>A</h1><div>B and more</div><p>C</p><p>D{i}</p>" for i in range(count)]
+        assert texts(versions) == [f"A\n\nB and more\n\nC\n\nD{i}" for i in range(count)]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two</body></html>", "One\n\nTwo"),
+    ("<html><head><title>T</title><p>One</p></html>", "One"),
+    ("<body><p title=it's>One</p><p class='a>b' id = \"x'y\">isn't</p></body>", "One\n\nisn't"),
+    ("<body><script src=a />var x=1;</script><p>One <svg/>two</p></body>", "One two"),
+    ("<html><header>Top</header><p>One</p></html>", "One")])
+def test_loosely_written_pages(html, text):
+    assert main_text.infer([html]).extract(main_text.blocks(html)) == text
 
 
 def test_pipeline(spark, small):

@@ -30,11 +30,11 @@ from tracklink.session import ship_package
 
 #: Tasks whose wrappers of a host are aligned at once, and elements and texts that a task holds before it passes them on.
 FAN, HELD = 64, 1 << 18
-#: Up to so many pages whose marked articles agree in most blocks are taken for versions of one article.
-VERSIONS = 4
 
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead title tr ul""".split())
+#: Elements that are a piece of running text: alone they are never the template's.
+TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr blockquote pre caption figcaption summary".split())
 HIDDEN = frozenset("script style template noscript iframe svg object select textarea button title head".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements around the article, and class names or ids of such elements.
@@ -46,7 +46,8 @@ HOLDERS = frozenset("html body main article".split())
 #: Elements that an opening tag of the same group ends.
 SIBLINGS = [frozenset(g.split()) for g in ("li", "dt dd", "td th", "tr", "option")]
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
+# Quotes enclose a value only right after its equals sign.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?<![^\s"'])(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -79,7 +80,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
         if not name:
             continue
         name = name.lower()
-        if name in HIDDEN and not ends and name != "head" and not attributes.endswith("/"):
+        if name in HIDDEN and not ends and name != "head" and not (name == "svg" and attributes.endswith("/")):
             flush()
             end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -94,6 +95,10 @@ def blocks(html: str) -> list[tuple[str, str]]:
                     flush()
                 continue
             flush()
+            if "head" in names:
+                # An element of the body ends the head, whose closing tag may be left out.
+                close(names.index("head"))
+                names = [n for n, _ in stack]
             if "p" in names:
                 close(names.index("p"))
             for group in SIBLINGS:
@@ -104,7 +109,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
     # A tag cut off at the end of the page is not text.
     text.append(re.sub(r"<[/a-zA-Z!][^<]*\Z", "", html[at:]))
     flush()
-    return [b for b in out if not b[0].startswith("html/head")]
+    return [b for b in out if "head" not in b[0].split("/")]
 
 
 def _step(name: str, attributes: str) -> str:
@@ -224,19 +229,22 @@ class Shared:
         return Wrapper(home, self._template(home, slots, same))
 
     def _template(self, home: str, slots: dict[str, int], same: list[tuple[str, str, int]]) -> list[str]:
-        """Text that is the same on all pages with the element around it, where that element is on most pages.
+        """Constant text of elements that hold nothing else and are on most pages.
 
-        Pages without anything that differs are taken whole, as are versions of one article.
+        A constant heading or paragraph among the article's own is part of it. If more text is constant than not, the pages
+        are copies or versions of one article, and all of it stays.
         """
-        if not any(_inside(path, home) for path in slots):
+        pages = self.elements[home][0] if any(_inside(path, home) for path in slots) else 0
+        varied = {p for path in slots for p in _prefixes(path)}
+        sizes = {path: e[2] for path, e in self.elements.items() if _inside(path, home)}
+        if 2 * sum(size for path, size in slots.items() if path in sizes) <= sum(sizes.values()):
             return []
-        pages = self.elements[home][0]
-        found = sorted(name for path, name, n in same if 2 * n > pages and _inside(path, home))
-        if pages <= VERSIONS and home.rpartition("/")[2] in ("article", "main"):
-            blocks_inside = sum(e[1] for path, e in self.elements.items() if _inside(path, home))
-            if 2 * pages * len(found) > blocks_inside:
-                return []
-        return found
+
+        def apart(path: str) -> bool:
+            own = [p for p in _prefixes(path) if len(p) > len(home) and p.rpartition("/")[2].split(".")[0] not in TEXTUAL]
+            return any(p not in varied for p in own) or (path == home and home not in slots)
+
+        return sorted(name for path, name, n in same if 2 * n > pages and _inside(path, home) and apart(path))
 
 
 class Wrapper:
