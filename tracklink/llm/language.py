@@ -22,20 +22,27 @@ from tracklink.llm.tables import stored
 from tracklink.session import ship_package
 
 SPACE = "▁"
-#: Sample for fitting: about this many texts of each language, none longer than this many bytes.
-SAMPLE_TEXTS, SAMPLE_BYTES = 400, 16 << 10
+#: Sample for fitting: about this many texts of each language, or as many as have this many bytes, but at least the last number.
+SAMPLE_TEXTS, SAMPLE_BYTES, FEWEST_TEXTS = 400, 4 << 20, 20
 ROUNDS = 3
 #: Words whose scores a task remembers.
 REMEMBERED = 400_000
 #: Longest word scored as a whole; a longer run of letters is scored in parts of this length.
 LONGEST = 40
 
+#: Probabilities are multiplied by this for each character, so that those of the longest words stay within a double's range.
+_SCALE = 1e5
+
 _WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST)
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return _WORD.findall(text.lower()) if text else []
+    found = _WORD.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    # Fractions and the like aren't letters.
+    return [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
 
 
 def vocabulary(model_file: str) -> list[str]:
@@ -67,14 +74,15 @@ class Lattice:
         """Log probability of each word in each language; ``prob`` has a row per piece, then one for unknown."""
         out = np.empty((len(words), prob.shape[1]))
         for n, at in _by_length(words):
-            out[at] = np.log(self._alpha(self.edges([SPACE + words[i] for i in at], n + 1), len(at), n + 1, prob)[-1])
+            alpha = self._alpha(self.edges([SPACE + words[i] for i in at], n + 1), len(at), n + 1, prob)
+            out[at] = np.log(alpha[-1]) - (n + 1) * np.log(_SCALE)
         return out
 
     def _alpha(self, edges, count: int, n: int, prob: np.ndarray) -> np.ndarray:
         alpha = np.zeros((n + 1, count, prob.shape[1]))
         alpha[0] = 1
         for (i, j), piece in edges.items():
-            alpha[j] += alpha[i] * prob[piece]
+            alpha[j] += alpha[i] * (prob[piece] * _SCALE ** (j - i))
         return alpha
 
     def expected(self, words: list[str], times: np.ndarray, prob: np.ndarray) -> np.ndarray:
@@ -87,8 +95,9 @@ class Lattice:
             beta = np.zeros_like(alpha)
             beta[n] = times[at] / alpha[n]
             for (i, j), piece in sorted(edges.items(), reverse=True):
-                beta[i] += prob[piece] * beta[j]
-                np.add.at(uses, piece, alpha[i] * prob[piece] * beta[j])
+                after = prob[piece] * _SCALE ** (j - i) * beta[j]
+                beta[i] += after
+                np.add.at(uses, piece, alpha[i] * after)
         uses[0] = uses[-1] = 0
         return uses
 
@@ -166,16 +175,23 @@ def fit_languages(labelled: DataFrame, model_file: str, text_col: str = "text",
                   by: Column | None = None) -> LanguageModel:
     """Fits piece probabilities on texts with a language.
 
-    The sample holds about ``SAMPLE_TEXTS`` texts of each language, chosen by the hash ``by`` (of the text by
-    default), none of more than ``SAMPLE_BYTES``. Rows without text or language are not used.
+    The sample holds about ``SAMPLE_TEXTS`` whole texts of each language, chosen by the hash ``by`` (of the text by
+    default), or fewer where these would have more than ``SAMPLE_BYTES``, but about ``FEWEST_TEXTS`` however long they
+    are. Rows without text or language are not used, repeated rows are chosen together, and without rows no language is learned.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                            (by if by is not None else F.xxhash64(text_col)).alias("place"))
-    rows = rows.filter(F.col("lang").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
-    share = rows.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / F.count(F.lit(1))).alias("share"))
+    rows = rows.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    wanted = F.greatest(F.lit(float(FEWEST_TEXTS)), F.least(F.lit(float(SAMPLE_TEXTS)), SAMPLE_BYTES / (F.avg(F.octet_length("text")) + 1)))
+    share = rows.groupBy("lang").agg((wanted / F.count(F.lit(1))).alias("share"))
     # Stored first: Spark then knows how small it is and sends it to the texts.
     chosen = rows.join(stored(share, "language-shares"), "lang").filter(F.pmod("place", F.lit(1 << 20)) < F.col("share") * (1 << 20))
-    split = F.udf(lambda text: words_of(text), "array<string>")
+    ship_package(labelled.sparkSession)
+
+    @F.pandas_udf("array<string>")
+    def split(texts):
+        return texts.map(words_of)
+
     words = chosen.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count()
     return LanguageModel.fit([tuple(r) for r in stored(words, "language-words").collect()], vocabulary(model_file))
 

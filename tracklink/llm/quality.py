@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklink.llm.tables import stored
 from tracklink.llm.word_hashes import Words, mixed, not_space, word_runs
 from tracklink.session import ship_package
 
-#: Sample for fitting: about this many labelled texts, none longer than this many bytes.
-SAMPLE_TEXTS, SAMPLE_BYTES = 3000, 32 << 10
+#: Sample for fitting: about this many labelled texts, with about this many bytes in all.
+SAMPLE_TEXTS, SAMPLE_BYTES = 3000, 32 << 20
 DIMENSIONS, HIDDEN = 48, 24
 #: Most tokens with a vector of their own; the rest have only their random vector.
 VOCABULARY = 4096
@@ -187,14 +188,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 label_col: str = "quality") -> QualityModel:
     """Fits the model on a sample of the labelled documents.
 
-    The sample holds about ``SAMPLE_TEXTS`` texts chosen by the hash of their id, none longer than
-    ``SAMPLE_BYTES``; labels other than 0 and 1 and rows without text or id are not used.
+    The sample holds about ``SAMPLE_TEXTS`` whole texts chosen by the hash of their id, or as many as have ``SAMPLE_BYTES`` on
+    average; labels other than 0 and 1 and rows without text or id are not used. A document with several labels counts as
+    poor if one of them is 0. Without labelled texts every score is 0.5.
     """
     usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
     share = SAMPLE_TEXTS / max(1, usable.count())
-    chosen = usable.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["id"])
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.octet_length("text") <= SAMPLE_BYTES)
-    sample = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
+    chosen = usable.filter(place < share * (1 << 20)).groupBy("id").agg(F.min("label").alias("label"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+    found = stored(texts.join(F.broadcast(chosen), "id"), "labelled-texts")
+    size = found.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fitting = found.filter(place < share * min(1.0, SAMPLE_BYTES / max(1, size)) * (1 << 20))
+    sample = fitting.select("id", "text", "label").collect()
     sample.sort(key=lambda r: (r.id, r.text))
     return QualityModel.fit([r.text for r in sample], np.array([r.label for r in sample]))
 
