@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.operators.stats import stage_counts
-from tracklink.plans import chart, lookups, playlists, reconcile, tags
+from tracklink.plans import chart, lookups, playlists, reconcile, tags, track_table
 from tracklink.session import fresh_folder, materialize, output_root, run_stamp
 from tracklink.sources.responses import object_fields
 from tracklink.sources.sinks import csv_scan, csv_sink, read_snapshot, snapshot_sink
@@ -85,6 +85,14 @@ def enrichment_job(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(enriched, f"{base}/enriched", stamp)
 
 
+def track_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write all looked-up tracks as one table with a column for every field they carry; returns the report on its fields."""
+    objects = materialize(track_table.track_objects(lookups.track_calls_table(spark, root)))
+    report = materialize(track_table.field_report(objects))
+    snapshot_sink(track_table.as_table(objects, report), f"{_base(spark, 'enrichment')}/tracks", run_stamp(spark))
+    return report
+
+
 def bad_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of success responses whose body is not valid JSON, written to its own table."""
     stamp = run_stamp(spark)

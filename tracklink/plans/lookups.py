@@ -15,8 +15,8 @@ from tracklink.functions.nested import first_element
 from tracklink.functions.parse import int_or_null, whole_number
 from tracklink.functions.text import is_present
 from tracklink.operators.ordering import dense_position
-from tracklink.sources.responses import (FEATURES_BODY, RECORDINGS_BODY, SEARCH_BODY, TRACK_INFO_BODY,
-                                         latest_by_seq, object_fields, parse_body, parses_json)
+from tracklink.sources.responses import (FEATURES_BODY, RECORDING, RECORDINGS_BODY, SEARCH_BODY, SEARCH_HIT, TRACK_INFO_BODY,
+                                         latest_by_seq, object_fields, parse_body, parse_valid_body, parses_json)
 from tracklink.sources.tables import RESPONSE_TABLES, read_table
 
 BATCH_SIZE = 25
@@ -151,7 +151,7 @@ def latest_recordings(calls: DataFrame, non_empty: bool = False) -> DataFrame:
 def isrc_first_recording_of(calls: DataFrame) -> DataFrame:
     coded = calls.filter(F.col("request_key").startswith(ISRC_PREFIX))
     first = latest_recordings(coded, non_empty=True).select(
-        "request_key", first_element(F.col("recordings")).alias("r"))
+        "request_key", parse_valid_body(first_element(F.col("recordings")), RECORDING).alias("r"))
     return first.filter(F.col("r.id").isNotNull()).select(
         F.substring(F.col("request_key"), len(ISRC_PREFIX) + 1, 1 << 30).alias("isrc"),
         F.col("r.id").alias("recording_id"), F.col("r.title").alias("title"))
@@ -201,10 +201,14 @@ def isrc_all_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recording_rows(calls: DataFrame) -> DataFrame:
-    """One row per returned recording of each key's latest ok response, pos from 1."""
+    """One row per returned recording of each key's latest ok response, pos from 1.
+
+    ``has_isrcs`` tells whether it has codes that aren't null, of whatever type.
+    """
     latest = latest_recordings(calls)
-    return latest.select("request_key", F.posexplode("recordings").alias("pos0", "r")).select(
-        "request_key", (F.col("pos0") + 1).cast("int").alias("pos"), "r")
+    return latest.select("request_key", F.posexplode("recordings").alias("pos0", "text")).select(
+        "request_key", (F.col("pos0") + 1).cast("int").alias("pos"), parse_valid_body(F.col("text"), RECORDING).alias("r"),
+        F.get_json_object("text", "$.isrcs").isNotNull().alias("has_isrcs"))
 
 
 def recording_records_table(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +223,7 @@ def recordings_with_isrcs(spark: SparkSession, root: str) -> DataFrame:
     """Count of returned recordings and of those carrying a code list (an empty list counts)."""
     rows = recording_rows(recording_calls_table(spark, root))
     return rows.agg(F.count(F.lit(1)).cast("bigint").alias("recordings"),
-                    F.count_if(F.col("r.isrcs").isNotNull()).cast("bigint").alias("with_isrcs"))
+                    F.count_if("has_isrcs").cast("bigint").alias("with_isrcs"))
 
 
 def featured_recordings(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +238,7 @@ def feature_recordings(spark: SparkSession, root: str) -> DataFrame:
     calls = recording_calls_table(spark, root).filter(F.col("request_key").startswith(MBID_PREFIX))
     rows = recording_rows(calls)
     return rows.select("request_key", "pos", F.col("r.id").alias("id"), F.col("r.title").alias("title"),
-                       F.col("r.isrcs").isNotNull().alias("has_isrcs"))
+                       "has_isrcs")
 
 
 # Track searches by artist and title.
@@ -248,14 +252,15 @@ def search_hits(calls: DataFrame) -> DataFrame:
     parsed = calls.select("seq", "artist", "track", "status",
                           parse_body(F.col("body"), SEARCH_BODY).getField("tracks").getField("items").alias("items"))
     ok = parsed.filter((F.col("status") == 200) & (F.size("items") > 0))
-    return ok.select("seq", "artist", "track", first_element(F.col("items")).alias("hit"))
+    return ok.select("seq", "artist", "track", parse_valid_body(first_element(F.col("items")), SEARCH_HIT).alias("hit"))
 
 
 def search_top_hit_of(calls: DataFrame) -> DataFrame:
     latest = latest_by_seq(search_hits(calls), ["artist", "track"], ["seq", "hit"])
     h = F.col("hit")
     return latest.select("artist", F.col("track").alias("song"), h.getField("id").alias("id"),
-                         h.getField("duration_ms").alias("duration_ms"), h.getField("popularity").alias("popularity"),
+                         whole_number(h.getField("duration_ms")).alias("duration_ms"),
+                         whole_number(h.getField("popularity")).alias("popularity"),
                          h.getField("album").getField("name").alias("album_name"),
                          h.getField("album").getField("release_date").alias("release_date"),
                          h.getField("explicit").alias("explicit"),

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.functions.nested import join_array, join_map, join_objects, with_default
+from tracklink.functions.parse import whole_number
 from tracklink.functions.text import normalize_columns
 from tracklink.operators.paging import walked
-from tracklink.sources.responses import PLAYLIST_BODY, latest_flags, parse_valid_body, parses_json, with_bodies
+from tracklink.sources.responses import PLAYLIST_BODY, PLAYLIST_ITEM, latest_flags, parse_valid_body, parses_json, with_bodies
 from tracklink.sources.tables import read_table
 
 KEY = ("playlist_id", "page", "pos")
@@ -27,26 +28,31 @@ def playlist_pages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "playlist_pages")
 
 
-def walked_playlist_pages(pages: DataFrame) -> DataFrame:
-    """Walked pages of every playlist with their parsed body.
+def walked_bodies(pages: DataFrame) -> DataFrame:
+    """Walked pages of every playlist with their body.
 
     The latest status-200 response of each page is chosen on two flags computed in the same pass
     (parsable, last page); the walk runs on that narrow table and only the walked pages' bodies are
-    fetched again and parsed.
+    fetched again.
     """
     body = F.col("body")
     ok = pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
     chosen = latest_flags(ok, ["playlist_id", "page"], {
         "usable": parses_json(body), "last": parse_valid_body(body, PLAYLIST_BODY).getField("next").isNull()})
     steps = walked(chosen.filter(F.col("usable")), ["playlist_id"], "page", F.col("last"))
-    return with_bodies(steps.select("playlist_id", "page", "seq"), pages).select(
-        "playlist_id", "page", "seq", parse_valid_body(body, PLAYLIST_BODY).alias("j"))
+    return with_bodies(steps.select("playlist_id", "page", "seq"), pages).select("playlist_id", "page", "seq", "body")
+
+
+def walked_playlist_pages(pages: DataFrame) -> DataFrame:
+    """Walked pages of every playlist with their parsed body."""
+    return walked_bodies(pages).select("playlist_id", "page", "seq", parse_valid_body(F.col("body"), PLAYLIST_BODY).alias("j"))
 
 
 def item_rows(walked_pages: DataFrame) -> DataFrame:
     """One row per item of the walked pages, pos from 1 within the page; ``track`` may be NULL."""
+    item = parse_valid_body(F.col("item"), PLAYLIST_ITEM)
     return walked_pages.select("playlist_id", "page", "seq", F.posexplode("j.items").alias("pos0", "item")).select(
-        "playlist_id", "page", (F.col("pos0") + 1).cast("int").alias("pos"), "seq", F.col("item.track").alias("track"))
+        "playlist_id", "page", (F.col("pos0") + 1).cast("int").alias("pos"), "seq", item.getField("track").alias("track"))
 
 
 def items_of(pages: DataFrame) -> DataFrame:
@@ -63,16 +69,16 @@ def _artists(track: Column) -> Column:
     return join_array(track.getField("artists"), "name", missing="Unknown Artist")
 
 
-def flatten_tracks(items: DataFrame) -> DataFrame:
-    """Items with a track, flattened: scalars copied, lists joined, album expanded to album_* columns."""
+def flatten_tracks(items: DataFrame, *keep: str) -> DataFrame:
+    """Items with a track, flattened: scalars copied, lists joined, album expanded to album_* columns, ``keep`` kept."""
     t = F.col("track")
     album = t.getField("album")
     images = album.getField("images")
     return items.filter(t.isNotNull()).select(
-        *KEY,
+        *KEY, *keep,
         t.getField("id").alias("id"), t.getField("name").alias("name"),
-        t.getField("duration_ms").alias("duration_ms"), t.getField("explicit").alias("explicit"),
-        t.getField("popularity").alias("popularity"),
+        whole_number(t.getField("duration_ms")).alias("duration_ms"), t.getField("explicit").alias("explicit"),
+        whole_number(t.getField("popularity")).alias("popularity"),
         _artists(t).alias("artists"),
         join_array(t.getField("available_markets")).alias("available_markets"),
         album.getField("name").alias("album_name"),
@@ -113,7 +119,7 @@ def playlist_track_summary(spark: SparkSession, root: str) -> DataFrame:
     t = F.col("track")
     return items.select(*KEY, with_default(t.getField("name"), "Unknown Track").alias("track_name"),
                         with_default(t.getField("id"), "No ID").alias("track_id"), _artists(t).alias("artists"),
-                        with_default(t.getField("duration_ms"), 0).cast("bigint").alias("duration_ms"))
+                        with_default(whole_number(t.getField("duration_ms")), 0).cast("bigint").alias("duration_ms"))
 
 
 def isrc_overlap(flat: DataFrame) -> DataFrame:

@@ -18,11 +18,12 @@ from tracklink.functions.text import is_present
 from tracklink.operators.components import connected_components, star_edges
 from tracklink.operators.dedup import blank, dedup_cascade_stages, folded_pair_key, merge_dedup
 from tracklink.operators.ordering import dense_position, running_total
+from tracklink.operators.overlap import overlap
 from tracklink.operators.paging import walked
 from tracklink.operators.stats import field_coverage, stage_counts
 from tracklink.session import materialize
-from tracklink.sources.responses import (TAG_TRACKS_BODY, TOP_TAGS_BODY, latest_flags, parse_body, parse_valid_body,
-                                         parses_json, with_bodies)
+from tracklink.sources.responses import (TAG_TRACK, TAG_TRACKS_BODY, TOP_TAG, TOP_TAGS_BODY, latest_flags, parse_body,
+                                         parse_valid_body, parses_json, with_bodies)
 from tracklink.sources.tables import read_table
 
 TRACK_ROW_COLUMNS = ("harvest_id", "tag", "page", "pos", "seq", "ord", "name", "mbid", "url", "artist_name",
@@ -65,7 +66,8 @@ def tracks_before(walked: DataFrame) -> DataFrame:
 def tracks_on(walked: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per listed track of the walked pages, with the columns of ``walked``."""
     tracks = parse_valid_body(F.col("body"), TAG_TRACKS_BODY).getField("tracks").getField("track")
-    rows = with_bodies(walked, pages).select(*walked.columns, F.posexplode(tracks).alias("pos0", "t"))
+    rows = with_bodies(walked, pages).select(*walked.columns, F.posexplode(tracks).alias("pos0", "__text")).select(
+        "*", parse_valid_body(F.col("__text"), TAG_TRACK).alias("t"))
     return rows.select(
         *walked.columns, (F.col("pos0") + 1).cast("int").alias("pos"),
         F.col("t.name").alias("name"), F.col("t.mbid").alias("mbid"), F.col("t.url").alias("url"),
@@ -277,6 +279,24 @@ def track_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return identity_components(listed_tracks(tag_pages_table(spark, root)))
 
 
+def tags_together(rows: DataFrame) -> DataFrame:
+    """For each pair of tags with a common recording, the recordings of each, those of both, and their similarity.
+
+    Recordings are those of :func:`identity_components`.
+    """
+    rows = materialize(rows.select("seq", "pos", "tag", "url", "mbid", "name", "artist_name"))
+    recordings = identity_components(rows).select("row_id", "component")
+    tagged = rows.select((F.col("seq") * 1000 + F.col("pos")).alias("row_id"), "tag").join(recordings, "row_id")
+    return overlap(tagged, "tag", "component").select(
+        F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), F.col("size_a").alias("recordings_a"),
+        F.col("size_b").alias("recordings_b"), "shared", "similarity")
+
+
+def tag_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which tags go together: recordings that carry both tags of each pair, and how alike the tags are."""
+    return tags_together(listed_tracks(tag_pages_table(spark, root)))
+
+
 def tracks_of_tag(spark: SparkSession, root: str, tag: str | None = None) -> DataFrame:
     """All harvested tracks of one tag (exact name); by default the top tag of the latest tag list."""
     pages = tag_pages_table(spark, root)
@@ -291,7 +311,8 @@ def top_tags_of(responses: DataFrame, n: int = TOP_TAGS_KEPT) -> DataFrame:
     parsed = responses.select("seq", "status", parse_body(F.col("body"), TOP_TAGS_BODY).alias("j"))
     ok = parsed.filter((F.col("status") == 200) & F.col("j.toptags.tag").isNotNull())
     latest = ok.agg(F.max_by(F.col("j.toptags.tag"), F.col("seq")).alias("tags"))
-    return latest.select(F.posexplode(F.slice("tags", 1, n)).alias("pos0", "t")).select(
+    return latest.select(F.posexplode(F.slice("tags", 1, n)).alias("pos0", "text")).select(
+        "pos0", parse_valid_body(F.col("text"), TOP_TAG).alias("t")).select(
         (F.col("pos0") + 1).cast("int").alias("pos"), F.col("t.name").alias("name"),
         int_or_null(F.col("t.count")).alias("count"), int_or_null(F.col("t.reach")).alias("reach"))
 
