@@ -28,6 +28,14 @@ def playlist_pages_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "playlist_pages")
 
 
+def page_flags(pages: DataFrame) -> DataFrame:
+    """The status-200 responses with whether their body can be read (``usable``) and names no next page (``last``)."""
+    body = F.col("body")
+    ok = pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
+    return ok.select("playlist_id", "page", "seq", parses_json(body).alias("usable"),
+                     parse_valid_body(body, PLAYLIST_BODY).getField("next").isNull().alias("last"))
+
+
 def walked_bodies(pages: DataFrame) -> DataFrame:
     """Walked pages of every playlist with their body.
 
@@ -35,10 +43,7 @@ def walked_bodies(pages: DataFrame) -> DataFrame:
     (parsable, last page); the walk runs on that narrow table and only the walked pages' bodies are
     fetched again.
     """
-    body = F.col("body")
-    ok = pages.filter((F.col("status") == 200) & (F.col("page") >= 1))
-    chosen = latest_flags(ok, ["playlist_id", "page"], {
-        "usable": parses_json(body), "last": parse_valid_body(body, PLAYLIST_BODY).getField("next").isNull()})
+    chosen = latest_flags(page_flags(pages), ["playlist_id", "page"], {c: F.col(c) for c in ("usable", "last")})
     steps = walked(chosen.filter(F.col("usable")), ["playlist_id"], "page", F.col("last"))
     return with_bodies(steps.select("playlist_id", "page", "seq"), pages).select("playlist_id", "page", "seq", "body")
 

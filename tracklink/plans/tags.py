@@ -37,14 +37,17 @@ def _attr(col: Column, field: str) -> Column:
     return col.getField("@attr").getField(field)
 
 
+def readable_tag_pages(pages: DataFrame) -> DataFrame:
+    """Responses with status 200 and a list of tracks."""
+    j = parse_body(F.col("body"), TAG_TRACKS_BODY)
+    return pages.filter((F.col("status") == 200) & (F.col("page") >= 1)).select(
+        "seq", "harvest_id", "tag", "page", j.getField("tracks").alias("tracks")).filter(F.col("tracks.track").isNotNull())
+
+
 def usable_tag_pages(pages: DataFrame) -> DataFrame:
     """Per (harvest_id, tag, page) the usable response with the highest seq: its seq, track count and
     advertised page count (fixed-width values, so the choice is a hash aggregate)."""
-    j = parse_body(F.col("body"), TAG_TRACKS_BODY)
-    usable = pages.filter((F.col("status") == 200) & (F.col("page") >= 1)).select(
-        "seq", "harvest_id", "tag", "page", j.getField("tracks").alias("tracks")).filter(
-        F.col("tracks.track").isNotNull())
-    return latest_flags(usable, ["harvest_id", "tag", "page"], {
+    return latest_flags(readable_tag_pages(pages), ["harvest_id", "tag", "page"], {
         "n_tracks": F.size("tracks.track"), "total_pages": whole_number(_attr(F.col("tracks"), "totalPages"))})
 
 
@@ -66,10 +69,16 @@ def tracks_before(walked: DataFrame) -> DataFrame:
 def tracks_on(walked: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per listed track of the walked pages, with the columns of ``walked``."""
     tracks = parse_valid_body(F.col("body"), TAG_TRACKS_BODY).getField("tracks").getField("track")
-    rows = with_bodies(walked, pages).select(*walked.columns, F.posexplode(tracks).alias("pos0", "__text")).select(
+    return track_rows(with_bodies(walked, pages).select(*walked.columns, tracks.alias("tracks")))
+
+
+def track_rows(pages: DataFrame) -> DataFrame:
+    """One row per element of ``tracks`` (a list of JSON texts), with the other columns."""
+    columns = [c for c in pages.columns if c != "tracks"]
+    rows = pages.select(*columns, F.posexplode("tracks").alias("pos0", "__text")).select(
         "*", parse_valid_body(F.col("__text"), TAG_TRACK).alias("t"))
     return rows.select(
-        *walked.columns, (F.col("pos0") + 1).cast("int").alias("pos"),
+        *columns, (F.col("pos0") + 1).cast("int").alias("pos"),
         F.col("t.name").alias("name"), F.col("t.mbid").alias("mbid"), F.col("t.url").alias("url"),
         F.col("t.artist.name").alias("artist_name"), F.col("t.artist.mbid").alias("artist_mbid"),
         _attr(F.col("t"), "rank").alias("rank"))

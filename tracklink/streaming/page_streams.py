@@ -1,33 +1,104 @@
-"""Paged-response jobs run over landed pages read as a stream.
+"""Page walks over landed pages that arrive as a stream, without reading a page twice.
 
-A page walk can only be decided once the pages before it have arrived, so each micro-batch lands its
-pages (idempotently, by batch id) and the walk-dependent output is rebuilt from all landed pages and
-replaced. After the whole table has arrived the output equals the batch job over the whole table.
+Two queries read the stream. One parses each batch's own pages into rows and appends them, whether or not their turn has come. The
+other keeps each walk's state: which response counts for every page, and how far the walk has come. It emits only what
+changed: pages that joined the walk, left it, or are now read from another response. The current table is the parsed rows
+of the responses that the latest changes name. So a page may arrive before earlier ones, and a later retry may replace a page,
+end the walk earlier or let it go on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tracklink.session import ship_package, stream_folder
-from tracklink.sources.tables import SCHEMAS
-from tracklink.streaming.runner import BATCH_COLUMN, run_available, stream_table
+from tracklink.streaming.runner import BATCH_COLUMN, batch_writer, latest_per_key, run_available, stream_table
 
+STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def rebuild_on_arrival(spark: SparkSession, root: str, table: str, name: str,
-                       build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Stream ``table``; after each batch rebuild ``build(all landed rows)`` into the output table."""
+CHANGES = "walk string, page int, seq bigint"
+
+
+class PageWalk(StatefulProcessor):
+    """Follows one walk: pages 1, 2, ... up to the first one that is missing or unusable, or that is the last.
+
+    Rows are (walk, page, seq, usable, last); of a page, the row with the highest ``seq`` counts. Changes are (walk, page, seq),
+    ``seq`` being NULL for a page that left the walk. Each costs a few state reads, however long the walk is.
+    """
+
+    def init(self, handle) -> None:
+        self.pages = handle.getMapState("pages", "page int", "seq bigint, usable boolean, last boolean")
+        self.reached = handle.getValueState("reached", "page int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[dict]:
+        import pandas as pd
+
+        changed = set()
+        for batch in rows:
+            for row in batch.itertuples():
+                page = (int(row.page),)
+                if not self.pages.containsKey(page) or self.pages.getValue(page)[0] < row.seq:
+                    self.pages.updateValue(page, (int(row.seq), bool(row.usable), bool(row.last)))
+                    changed.add(page[0])
+        before = self.reached.get()[0] if self.reached.exists() else 0
+        # Of the pages walked before, only changed ones can end the walk earlier.
+        now = before
+        for page in changed:
+            if page <= before:
+                _, usable, last = self.pages.getValue((page,))
+                now = min(now, page - 1 if not usable else page if last else before)
+        while not self._ends(now) and self.pages.containsKey((now + 1,)) and self.pages.getValue((now + 1,))[1]:
+            now += 1
+            changed.add(now)
+        self.reached.update((now,))
+        found = [(key[0], page, self.pages.getValue((page,))[0]) for page in sorted(changed) if page <= now]
+        found += [(key[0], page, None) for page in range(now + 1, before + 1)]
+        yield pd.DataFrame(found, columns=["walk", "page", "seq"]).astype({"page": "int32", "seq": "Int64"})
+
+    def _ends(self, page: int) -> bool:
+        return page > 0 and self.pages.getValue((page,))[2]
+
+    def close(self) -> None:
+        pass
+
+
+def walk_changes(pages: DataFrame) -> DataFrame:
+    """The changes of all walks in a stream of (walk, page, seq, usable, last)."""
+    return pages.groupBy("walk").transformWithStateInPandas(PageWalk(), CHANGES, "Update", "None")
+
+
+def _state_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application with the state store that page walks need."""
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set(STORE_CONF, ROCKSDB_STORE)
+    return session
+
+
+def walked_rows(spark: SparkSession, root: str, table: str, name: str, walk: list[str], pages: Callable[[DataFrame], DataFrame],
+                rows: Callable[[DataFrame], DataFrame], on_batch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Streams what has arrived of ``table`` and returns the rows of all pages that are now part of a walk.
+
+    ``pages`` gives each response that counts for its page with (seq, page, usable, last) beside the columns of ``walk``;
+    ``rows`` gives the rows of responses, with their ``seq``. ``on_batch`` gets the written rows of each batch.
+    """
     ship_package(spark)
     folder = stream_folder(spark, name)
-    landed, output = f"{folder}/landed", f"{folder}/output"
-    columns = [c.strip().split(" ")[0] for c in SCHEMAS[table].split(",")]
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed}/{BATCH_COLUMN}={batch_id}")
-        pages = batch.sparkSession.read.parquet(landed).select(*columns)
-        build(pages).write.mode("overwrite").parquet(output)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{folder}/rows")(batch, batch_id)
+        if on_batch:
+            on_batch(batch.sparkSession.read.parquet(f"{folder}/rows/{BATCH_COLUMN}={batch_id}"), batch_id)
 
-    run_available(stream_table(spark, root, table), on_batch, f"{folder}/checkpoint", output_mode="append")
-    return spark.read.parquet(output)
+    run_available(rows(stream_table(spark, root, table)), keep, f"{folder}/rows-checkpoint", output_mode="append")
+    key: Column = F.to_json(F.struct(*walk))
+    states = pages(stream_table(_state_session(spark), root, table)).select(key.alias("walk"), "page", "seq", "usable", "last")
+    run_available(walk_changes(states), batch_writer(f"{folder}/changes"), f"{folder}/changes-checkpoint")
+    current = latest_per_key(spark.read.parquet(f"{folder}/changes"), ["walk", "page"]).filter("seq is not null").select("seq")
+    return spark.read.parquet(f"{folder}/rows").drop(BATCH_COLUMN).join(current, "seq", "left_semi")

@@ -1,18 +1,31 @@
-"""Tag catalogue kept current over landed tag pages read as a stream."""
+"""Tag catalogue kept current over landed tag pages read as a stream.
+
+The stream keeps the listed tracks of all page walks. Merging duplicates needs all of them, so it is done when the catalogue
+is read, not with every batch.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tracklink.plans.tags import dedup_cascade_stages, identified, labelled_rows, readable_tag_pages, track_rows
+from tracklink.streaming.page_streams import walked_rows
+
 
-from tracklink.plans.tags import dedup_cascade_stages, identified, labelled_rows, listed_tracks
-from tracklink.streaming.page_streams import rebuild_on_arrival
+def page_flags(pages: DataFrame) -> DataFrame:
+    """Readable pages; a page without tracks is the last."""
+    return readable_tag_pages(pages).select("harvest_id", "tag", "page", "seq", F.lit(True).alias("usable"),
+                                            (F.size("tracks.track") == 0).alias("last"))
 
 
-def catalogue_of(pages: DataFrame) -> DataFrame:
-    return identified(dedup_cascade_stages(labelled_rows(listed_tracks(pages)))["name_artist"])
+def listed_rows(pages: DataFrame) -> DataFrame:
+    """Tracks of every readable page, with the page's ``seq``."""
+    return track_rows(readable_tag_pages(pages).select("harvest_id", "tag", "page", "seq", F.col("tracks.track").alias("tracks")))
 
 
 def tag_catalogue_stream(spark: SparkSession, root: str) -> DataFrame:
     """The tag catalogue kept current while tag pages arrive."""
-    out = rebuild_on_arrival(spark, root, "tag_pages", "tag_stream", catalogue_of)
-    return out.select("name", "artist_name", "mbid", "url", "tag_ranks")
+    rows = walked_rows(spark, root, "tag_pages", "tag_stream", ["harvest_id", "tag"], page_flags, listed_rows)
+    catalogue = identified(dedup_cascade_stages(labelled_rows(rows))["name_artist"])
+    return catalogue.select("name", "artist_name", "mbid", "url", "tag_ranks")
