@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklink.llm.tables import stored
 from tracklink.llm.word_hashes import letters_and_digits, word_runs
 from tracklink.session import ship_package
 
@@ -104,6 +105,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
         windows = spark.sparkContext.broadcast(WindowSet([tuple(r) for r in part.collect()], window))
         result = result.mapInArrow(lambda batches, w=windows: _search(batches, w.value), fields)
+        if blocks > 1:
+            # Written after each block, so that no task and no executor holds the windows of two.
+            result = stored(result, f"benchmark-block-{block}")
+            windows.destroy()
     return result.select("doc", "found")
 
 

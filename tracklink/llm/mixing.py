@@ -95,11 +95,11 @@ def copy_plan(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     ``row`` is ``docs.__row`` where that column exists, else a number given here. Sizes count runs of
     characters other than ASCII white space. NULL and empty texts have size 0 and keep the whole part of
     their copies; a source without words has target 0 and no copies. Rows with equal ids are separate
-    documents that may be rounded in either order. An empty table gives an empty plan.
+    documents; those with equal texts too may be rounded in either order. An empty table gives an empty plan.
     """
     row = F.col("__row") if "__row" in docs.columns else F.monotonically_increasing_id()
     sizes = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
+                        F.xxhash64(text_col).alias("text_hash"), F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
     sizes = stored(sizes, "document-sizes")
     targets = stored(source_targets(sizes, weights, share, most), "source-targets")
     plan = sizes.join(targets.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
@@ -108,7 +108,7 @@ def copy_plan(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
             .withColumn("held", (ratio - F.floor(ratio)) * F.col("size")))
 
     level, salt = plan.filter("held > 0").select(
-        "row", "source", F.col("id").cast("string").alias("key"), F.col("size").cast("double").alias("size"), "held",
+        "row", "source", F.concat_ws(":", "id", "text_hash").alias("key"), F.col("size").cast("double").alias("size"), "held",
         F.ceil(F.col("docs") / BLOCK).alias("blocks")), 0
     extras = []
     depth = targets.agg(F.max("docs")).first()[0] or 0

@@ -291,9 +291,9 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     sets = sketches.filter("n_shingles > 0 and id is not null")
     leaders = sets.groupBy("class").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("copies"))
     leaders = stored(leaders, "classes")
-    led = sets.join(leaders.filter("copies > 1").select("class", "leader"), "class", "left")
-    led = led.withColumn("leader", F.coalesce("leader", "id"))
-    classes = stored(led.filter("id = leader").select("id", "n_shingles", "keys", "signature", "class")
+    # Joined by id too, so that a class of very many copies is spread over tasks.
+    leading = leaders.select("class", F.col("leader").alias("id"))
+    classes = stored(sets.join(leading, ["class", "id"], "left_semi").select("id", "n_shingles", "keys", "signature", "class")
                      .dropDuplicates(["id", "class"]), "leaders")
 
     keyed = classes.select("id", F.explode("keys").alias("group"))
@@ -311,7 +311,8 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_c
     links = _by_tile(_tiled(full, F.col("tiles")).select("id", "shingles", *TILE), lambda batches: _confirmed(batches, percent))
     found = components(links)
 
-    copies = led.filter("id != leader").select("id", "leader")
+    copies = sets.select("id", "class").join(leaders.filter("copies > 1").select("class", "leader"), "class").filter(
+        "id != leader").select("id", "leader")
     return _assigned(sketches, copies, found, id_col)
 
 
