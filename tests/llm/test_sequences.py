@@ -45,15 +45,16 @@ def odd_texts(n):
 def test_ids_equal_the_librarys(codec, vocabulary):
     from tokenizers import Tokenizer
 
+    decoder = bpe_codec.ByteDecoder(vocabulary)
     library, texts = Tokenizer.from_file(vocabulary), odd_texts(3000)
     found = codec.encode(texts)
     for text, ids, expected in zip(texts, found, library.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(ids, "<u4").tolist() == expected.ids, text
-        assert codec.decode(ids) == text
+        assert decoder.decode(ids) == text
     rng = random.Random(6)
     for _ in range(2000):
         ids = [rng.randrange(50257) for _ in range(6)]
-        assert codec.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
+        assert decoder.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_neighbours_that_stay_apart_are_what_merging_gives(codec):
@@ -63,6 +64,7 @@ def test_neighbours_that_stay_apart_are_what_merging_gives(codec):
     assert {True, False} == set(apart.tolist())
     for ((left, a), (right, b)), stay in zip(pairs, apart.tolist()):
         assert (codec.merge(left + right) == [a, b]) == stay
+        assert codec._merge_short(left + right) == codec._merge_long(left + right)
 
 
 def test_forgotten_words_are_encoded_again(vocabulary, monkeypatch):

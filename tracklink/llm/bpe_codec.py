@@ -14,11 +14,12 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from tracklink.session import ship_package
 
 #: Words whose ids a worker gathers before it forgets those not used since the last time.
-REMEMBERED = 200_000
+REMEMBERED = 120_000
+#: Longest word, in bytes, whose merges are looked for in a plain list.
+SHORT = 100
 #: Texts encoded together: enough new words for one check, few enough to hold as lists.
 TOGETHER = 256
 
@@ -44,15 +47,34 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
+def _read_settings(tokenizer_file: str) -> tuple[dict, dict[int, bytes]]:
+    """The file's settings and the bytes of each token but the added ones."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    byte = _byte_characters()
+    return settings, {i: bytes(byte[c] for c in t) for t, i in settings["model"]["vocab"].items()}
+
+
+class ByteDecoder:
+    """Texts from the token ids of one tokenizer file."""
+
+    def __init__(self, tokenizer_file: str):
+        settings, texts = _read_settings(tokenizer_file)
+        self.texts = texts | {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        """The text of a row of ids; bytes that aren't valid UTF-8 become U+FFFD."""
+        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+
+
 class ByteBpe:
-    """Encoder and decoder of one tokenizer file."""
+    """Token ids of texts by one tokenizer file."""
 
     def __init__(self, tokenizer_file: str):
         import regex
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        settings = json.loads(tokenizer.to_str())
+        settings, texts = _read_settings(tokenizer_file)
         model, split = settings["model"], settings["pre_tokenizer"] or {}
         if (model["type"] != "BPE" or model.get("ignore_merges") or settings["normalizer"] or split.get("type") != "ByteLevel"
                 or split["add_prefix_space"] or not split["use_regex"]):
@@ -63,12 +85,9 @@ class ByteBpe:
         self.added = {t["content"]: np.array([t["id"]], dtype="<u4").tobytes() for t in added}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
 
-        byte = _byte_characters()
-        texts = {i: bytes(byte[c] for c in t) for t, i in model["vocab"].items()}
-        self.texts = texts | {t["id"]: t["content"].encode() for t in added}
         self._read_merges(model, texts)
         self._find_whole(texts)
-        self._read_split(tokenizer.pre_tokenizer)
+        self._read_split(Tokenizer.from_file(tokenizer_file).pre_tokenizer)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -117,7 +136,7 @@ class ByteBpe:
         return apart
 
     def _find_whole(self, texts: dict[int, bytes]) -> None:
-        """Tokens that encode to themselves, by text, and the length of the longest for each two first bytes."""
+        """Tokens that encode to themselves, by text, and for each three first bytes the lengths to try, longest first."""
         whole = self.made < 0
         merged = np.flatnonzero(self.made >= 0)
         merged = merged[np.argsort(self.made[merged])]
@@ -125,9 +144,10 @@ class ByteBpe:
         for token, ok, a, b in zip(merged.tolist(), fits.tolist(), self.left[merged].tolist(), self.right[merged].tolist()):
             whole[token] = ok and whole[a] and whole[b]
         self.whole = {text: i for i, text in texts.items() if whole[i]}
-        self.longest: dict[bytes, int] = {}
+        lengths: dict[bytes, set[int]] = {}
         for text in self.whole:
-            self.longest[text[:2]] = max(self.longest.get(text[:2], 1), len(text))
+            lengths.setdefault(text[:3], {1, 2}).add(len(text))
+        self.lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
 
     def _read_split(self, splitter) -> None:
         """The split pattern, and the characters that the tokenizer's older Unicode tables don't yet know as letters or numbers."""
@@ -135,9 +155,12 @@ class ByteBpe:
 
         self.split = regex.compile(SPLIT).findall
         self.splitter = splitter
-        named = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)])))
-        starts = {a for _, (a, _) in splitter.pre_tokenize_str("!" + "!".join(named))}
-        self.unknown = {c for k, c in enumerate(named) if 2 * k + 1 not in starts}
+        self.unknown: set[str] = set()
+        for low in range(0, 0x110000, 0x800):
+            if low != 0xD800:
+                named = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(low, low + 0x800))))
+                starts = {a for _, (a, _) in splitter.pre_tokenize_str("!" + "!".join(named))}
+                self.unknown.update(c for k, c in enumerate(named) if 2 * k + 1 not in starts)
 
     def _words(self, text: str) -> list[str]:
         if text.isascii() or self.unknown.isdisjoint(text):
@@ -146,18 +169,35 @@ class ByteBpe:
 
     def guess(self, word: bytes) -> list[int]:
         """The longest token at each place."""
-        found, whole, longest = [], self.whole, self.longest
+        found, whole, lengths = [], self.whole, self.lengths
         at, end = 0, len(word)
         while at < end:
-            to = min(end, at + longest.get(word[at:at + 2], 1))
-            while (token := whole.get(word[at:to])) is None:
-                to -= 1
+            for n in lengths.get(word[at:at + 3], (2, 1)):
+                if (token := whole.get(word[at:at + n])) is not None:
+                    break
             found.append(token)
-            at = to
+            at += n
         return found
 
     def merge(self, word: bytes) -> list[int]:
         """All merges one by one, the earliest first and of equal ones the leftmost."""
+        return self._merge_short(word) if len(word) <= SHORT else self._merge_long(word)
+
+    def _merge_short(self, word: bytes) -> list[int]:
+        tokens, merges, never = [self.single[b] for b in word], self.merges, (_NEVER, -1)
+        due = [merges.get(p, never) for p in zip(tokens, tokens[1:])]
+        while due and (first := min(due)) is not never:
+            at = due.index(first)
+            tokens[at:at + 2] = first[1:]
+            del due[at]
+            if at:
+                due[at - 1] = merges.get((tokens[at - 1], tokens[at]), never)
+            if at < len(due):
+                due[at] = merges.get((tokens[at], tokens[at + 1]), never)
+        return tokens
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """The same with a queue, for words whose pairs are too many to look through at each merge."""
         tokens: list[int | None] = [self.single[b] for b in word]
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
         merges, end = self.merges, len(word)
@@ -191,11 +231,11 @@ class ByteBpe:
         return [np.array(self.merge(w), dtype="<u4").tobytes() if k in failing else data[cuts[k]:cuts[k + 1]]
                 for k, w in enumerate(words)]
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
-        unseen = set(words).difference(known)
+        unseen = words.difference(known)
         new = list(unseen.difference(older))
         known.update((w, older[w]) for w in unseen.intersection(older))
         known.update(zip(new, self.encode_words([w.encode() for w in new])))
@@ -206,21 +246,22 @@ class ByteBpe:
         # Every second part is an added token.
         words = [[w for part in parts[::2] for w in self._words(part)] if len(parts) == 1 else
                  [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._words(part))] for parts in cut]
-        self._learn(w for ws in words for w in ws)
+        self._learn(set().union(*words))
         plain = self.known.__getitem__
         return [b"".join(map(plain, ws)) if len(parts) == 1 else b"".join(self.added.get(w) or plain(w) for w in ws)
                 for parts, ws in zip(cut, words)]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of a row of ids; bytes that aren't valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
-def _codec(tokenizer_file: str) -> ByteBpe:
+def _encoder(tokenizer_file: str) -> ByteBpe:
     return ByteBpe(tokenizer_file)
 
 
+@lru_cache(maxsize=1)
+def _decoder(tokenizer_file: str) -> ByteDecoder:
+    return ByteDecoder(tokenizer_file)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: (id, n_tokens, ids), ``ids`` as little-endian unsigned 32-bit integers.
 
@@ -232,11 +273,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(SparkFiles.get(name))
+        encoder = _encoder(SparkFiles.get(name))
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 part = batch.slice(at, TOGETHER)
-                ids = codec.encode(part.column("text").to_pylist())
+                ids = encoder.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
                                                   pa.array(ids, pa.binary())], names=["id", "n_tokens", "ids"])
 
@@ -247,13 +288,18 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``encoded`` with the text of its ids in a new column; NULL ids give NULL. Special tokens are written out."""
     name = _send(encoded, tokenizer_file)
+    rows = encoded.select(F.struct("*").alias("row"), F.lit("").alias("text"))
 
-    @F.pandas_udf("string")
-    def decode(ids):
-        codec = _codec(SparkFiles.get(name))
-        return ids.map(codec.decode, na_action="ignore")
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = _decoder(SparkFiles.get(name))
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.column("row").slice(at, TOGETHER)
+                texts = [None if ids is None else decoder.decode(ids) for ids in pa.compute.struct_field(part, ids_col).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part, pa.array(texts, pa.string())], names=["row", "text"])
 
-    return encoded.withColumn(text_col, decode(ids_col))
+    return rows.mapInArrow(decode, "row " + rows.schema["row"].dataType.simpleString() + ", text string").select(
+        "row.*", F.col("text").alias(text_col))
 
 
 def _send(df: DataFrame, tokenizer_file: str) -> str:
