@@ -288,7 +288,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``encoded`` with the text of its ids in a new column; NULL ids give NULL. Special tokens are written out."""
     name = _send(encoded, tokenizer_file)
-    rows = encoded.select(F.struct("*").alias("row"), F.lit("").alias("text"))
+    rows = encoded.select(F.struct("*").alias("row"), F.lit(None).cast("string").alias("text"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = _decoder(SparkFiles.get(name))
@@ -298,8 +298,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", te
                 texts = [None if ids is None else decoder.decode(ids) for ids in pa.compute.struct_field(part, ids_col).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part, pa.array(texts, pa.string())], names=["row", "text"])
 
-    return rows.mapInArrow(decode, "row " + rows.schema["row"].dataType.simpleString() + ", text string").select(
-        "row.*", F.col("text").alias(text_col))
+    return rows.mapInArrow(decode, rows.schema).select("row.*", F.col("text").alias(text_col))
 
 
 def _send(df: DataFrame, tokenizer_file: str) -> str:
