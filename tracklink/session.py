@@ -119,8 +119,3 @@ def stream_folder(spark: SparkSession, name: str) -> str:
     """
     configured = spark.conf.get(STREAM_DIR_CONF, None)
     return f"{configured.rstrip('/')}/{name}" if configured else fresh_folder(spark, name)
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a ``file:`` URI, for helpers that must touch local files."""
-    return path[len("file:"):] if path.startswith("file:") else path
