@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tracklink.session import ship_package
 
 #: Words whose ids a worker gathers before it forgets those not used since the last time.
-REMEMBERED = 120_000
+REMEMBERED = 250_000
 #: Longest word, in bytes, whose merges are looked for in a plain list.
 SHORT = 100
 #: Texts encoded together: enough new words for one check, few enough to hold as lists.
