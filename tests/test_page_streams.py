@@ -1,14 +1,19 @@
 """Page walks in streams against the batch jobs: pages out of order, late retries, restarts."""
 
 import json
+import os
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tracklink.plans import playlists, reconcile, tags
 from tracklink.session import STREAM_DIR_CONF, fresh_folder
 from tracklink.sources.tables import PLAYLIST_PAGES, SCHEMAS
+from tracklink.streaming import page_streams
 from tracklink.streaming.playlist_stream import playlist_flat_stream
 from tracklink.streaming.reconcile_stream import reconcile_best_stream
 from tracklink.streaming.tag_stream import tag_catalogue_stream
@@ -57,3 +62,12 @@ def test_matches_follow_a_newer_chart(spark, small, stream_dir):
     for part in range(2):
         lines.filter(F.col("line_no") % 2 == part).write.mode("append").parquet(f"{root}/chart_rows.parquet")
         assert text_rows(reconcile_best_stream(spark, root)) == text_rows(reconcile.reconcile_best(spark, root))
+
+
+def test_walks_need_no_import_of_the_package(tmp_path):
+    """The process that prepares a stream's state may not find this package."""
+    cloudpickle.register_pickle_by_value(page_streams)
+    (tmp_path / "walk").write_bytes(cloudpickle.dumps(page_streams.PageWalk()))
+    script = "import pickle, sys; print(type(pickle.load(open('walk', 'rb'))).__name__, 'tracklink' in sys.modules)"
+    found = subprocess.run([sys.executable, "-P", "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, capture_output=True, text=True)
+    assert found.stdout.split() == ["PageWalk", "False"], found.stderr

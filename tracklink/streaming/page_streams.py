@@ -9,8 +9,10 @@ end the walk earlier or let it go on.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -69,6 +71,8 @@ class PageWalk(StatefulProcessor):
 
 def walk_changes(pages: DataFrame) -> DataFrame:
     """The changes of all walks in a stream of (walk, page, seq, usable, last)."""
+    # Spark prepares the state in a process that can't import this package, so the class itself is sent.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return pages.groupBy("walk").transformWithStateInPandas(PageWalk(), CHANGES, "Update", "None")
 
 
