@@ -1,5 +1,6 @@
 """Snapshots, streams, number parsing and feature documents on small invented rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracklink.functions.parse import whole_number
@@ -17,6 +18,16 @@ def test_empty_rerun_replaces_a_snapshot(spark):
         assert read_snapshot(spark, path, "a", "id bigint").count() == rows
 
 
+def test_failed_rerun_leaves_the_snapshot(spark):
+    path = fresh_folder(spark, "snapshots")
+    snapshot_sink(spark.range(3), path, "a")
+    with pytest.raises(Exception):
+        snapshot_sink(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("lost")))), path, "a")
+    assert read_snapshot(spark, path, "a").count() == 3
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, path, "b")
+
+
 def test_stream_reads_a_folder_of_files_and_only_new_ones_later(spark):
     root = fresh_folder(spark, "landed")
     seen = []

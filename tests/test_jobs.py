@@ -7,7 +7,8 @@ from tracklink.operators.ordering import dense_position
 from tracklink.operators.paging import walk_limits
 from tracklink.plans import chart, jobs, lookups, playlists, tags, upsert
 from tracklink.session import fresh_folder
-from tracklink.sources.sinks import csv_scan, csv_sink
+from tracklink.sources.published import published
+from tracklink.sources.sinks import MISSING_SPELLINGS, csv_scan, csv_sink
 from tracklink.streaming import chart_stream, lookup_stream, playlist_stream, reconcile_stream, tag_stream
 
 
@@ -42,6 +43,19 @@ def test_csv_round_trip_keeps_values_exactly(spark):
     assert _rows(csv_scan(spark, folder, "a string, b string")) == _rows(df)
 
 
+def test_csv_spellings_of_missing_values(spark):
+    # Made-up values, some of which mean that there is none.
+    rows = [("NA", "NA", "3"), ("n/a", "a, b", "nan"), ("na", "x", "N/A"), (None, "", None)]
+    folder = fresh_folder(spark, "csv_test")
+    csv_sink(spark.createDataFrame(rows, "a string, `b.c` string, n string"), folder)
+    schema = "a string, `b.c` string, n int"
+    got = csv_scan(spark, folder, schema, missing={"a": MISSING_SPELLINGS, "n": MISSING_SPELLINGS})
+    assert _rows(got) == sorted([(None, "NA", 3), (None, "a, b", None), ("na", "x", None), (None, "", None)], key=repr)
+    assert _rows(csv_scan(spark, folder, missing=["NA", "x"]).select("`b.c`")) == sorted([(None,), ("a, b",), (None,), ("",)], key=repr)
+    with pytest.raises(Exception):
+        csv_scan(spark, folder, schema, missing={"a": MISSING_SPELLINGS}).collect()
+
+
 def test_chart_csv_export_equals_clean_chart(spark, small):
     assert _rows(jobs.chart_csv_export(spark, small)) == _rows(chart.chart_latest_clean(spark, small))
 
@@ -49,14 +63,25 @@ def test_chart_csv_export_equals_clean_chart(spark, small):
 def test_upsert_equals_batch_job_and_is_idempotent(spark, odd):
     want = _rows(chart.chart_latest_clean(spark, odd))
     assert _rows(upsert.chart_latest_upsert(spark, odd, batches=3)) == want
-    raw = chart.raw_chart(spark, odd)
-    parts = upsert.line_batches(raw, 3)
+    parts = upsert.line_batches(chart.raw_chart(spark, odd), 3)
     folder = fresh_folder(spark, "upsert_test")
-    v = -1
-    for p in parts:
-        v = upsert.merge_into(folder, v + 1, p)
-    v = upsert.merge_into(folder, v + 1, parts[1])  # a batch merged again after a failed run
-    assert _rows(chart.type_latest(spark.read.parquet(f"{folder}/v={v}"))) == want
+    for p in [*parts, parts[1]]:  # a batch merged again after a failed run
+        upsert.merge_into(folder, p)
+    assert _rows(chart.type_latest(upsert.songs(spark, folder))) == want
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, small):
+    raw, folder = chart.raw_chart(spark, small), fresh_folder(spark, "upsert_test")
+    assert upsert.songs(spark, folder).count() == 0
+    upsert.merge_into(folder, raw, buckets=8)
+    before = published(spark, folder)
+    assert len(before) == 8
+    assert upsert.merge_into(folder, raw.limit(0)) == []
+    later = raw.limit(1).withColumns({"chart_week": F.lit("2999-01-01"), "line_no": F.lit(-1).cast("bigint")})
+    [touched] = upsert.merge_into(folder, later)
+    after = published(spark, folder)
+    assert [n for n in after if after[n] != before.get(n)] == [f"{touched}/8"] and after.keys() == before.keys()
+    assert _rows(upsert.songs(spark, folder)) == _rows(chart.latest_lines(chart.normalized_lines(raw.unionByName(later))))
 
 
 def test_rerun_with_same_stamp_replaces(spark, small):

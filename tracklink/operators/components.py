@@ -46,7 +46,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node of ``edges`` (columns ``u``, ``v``; long ids).
+    """(node, component) for every node of ``edges`` (columns ``u``, ``v``; numbers or texts).
 
     The component id is the smallest node id of the component.
     """

@@ -1,8 +1,7 @@
 """End-to-end jobs: compute, write run-stamped outputs and side tables, return the main output.
 
-Every job writes under ``<output root>/<job>/<table>/run_ts=<stamp>`` with dynamic partition
-overwrite, so rerunning with the same stamp (``spark.tracklink.run.stamp``) replaces that version and
-never duplicates it. The returned DataFrame is read back from the written table, so later steps do not
+Every job writes under ``<output root>/<job>/<table>/run_ts=<stamp>``. Rerunning with the same stamp
+(``spark.tracklink.run.stamp``) replaces that snapshot in one step and never duplicates it. The returned DataFrame is read back from the written table, so later steps do not
 recompute the job.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.operators.stats import stage_counts
-from tracklink.plans import chart, lookups, playlists, reconcile, tags, track_table
+from tracklink.plans import chart, lookups, playlists, recommend, reconcile, songs, tags, track_table
 from tracklink.session import fresh_folder, materialize, output_root, run_stamp
 from tracklink.sources.responses import object_fields
 from tracklink.sources.sinks import csv_scan, csv_sink, read_snapshot, snapshot_sink
@@ -137,3 +136,21 @@ def reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     stamp = run_stamp(spark)
     matches = reconcile.reconcile_first_hit(spark, root)
     return _write_and_read(matches, f"{_base(spark, 'reconciliation')}/matches", stamp)
+
+
+def song_crosswalk_job(spark: SparkSession, root: str) -> DataFrame:
+    """The crosswalk of song identifiers, written as the run's table."""
+    return _write_and_read(songs.song_crosswalk(spark, root), f"{_base(spark, 'songs')}/crosswalk", run_stamp(spark))
+
+
+def chart_song_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chart songs followed through the lookups, written as the run's table, with a report of songs found by each link."""
+    stamp, base = run_stamp(spark), _base(spark, "songs")
+    enriched = _write_and_read(songs.chart_song_enrichment(spark, root), f"{base}/chart_songs", stamp)
+    snapshot_sink(songs.links_found(enriched), f"{base}/links_found", stamp)
+    return enriched
+
+
+def recommendation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks to add to each playlist, written as the run's table."""
+    return _write_and_read(recommend.playlist_recommendations(spark, root), f"{_base(spark, 'playlist')}/recommendations", run_stamp(spark))

@@ -255,16 +255,19 @@ def search_hits(calls: DataFrame) -> DataFrame:
     return ok.select("seq", "artist", "track", parse_valid_body(first_element(F.col("items")), SEARCH_HIT).alias("hit"))
 
 
+def hit_fields(hit: Column, **names: str) -> list[Column]:
+    """Fields of a search hit (new name=field)."""
+    fields = {
+        "id": hit.getField("id"), "duration_ms": whole_number(hit.getField("duration_ms")),
+        "popularity": whole_number(hit.getField("popularity")), "album_name": hit.getField("album").getField("name"),
+        "release_date": hit.getField("album").getField("release_date"), "explicit": hit.getField("explicit"),
+        "isrc": hit.getField("external_ids").getField("isrc")}
+    return [fields[field].alias(name) for name, field in (names or dict(zip(fields, fields))).items()]
+
+
 def search_top_hit_of(calls: DataFrame) -> DataFrame:
     latest = latest_by_seq(search_hits(calls), ["artist", "track"], ["seq", "hit"])
-    h = F.col("hit")
-    return latest.select("artist", F.col("track").alias("song"), h.getField("id").alias("id"),
-                         whole_number(h.getField("duration_ms")).alias("duration_ms"),
-                         whole_number(h.getField("popularity")).alias("popularity"),
-                         h.getField("album").getField("name").alias("album_name"),
-                         h.getField("album").getField("release_date").alias("release_date"),
-                         h.getField("explicit").alias("explicit"),
-                         h.getField("external_ids").getField("isrc").alias("isrc"))
+    return latest.select("artist", F.col("track").alias("song"), *hit_fields(F.col("hit")))
 
 
 def search_top_hit(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 The song table keeps, per normalized song, the raw line that currently wins (its week text and line
 number are all a later line needs to be compared with), so a merge is one ``max_by`` aggregate over
-the previous table and the new batch. ``max_by`` over a total order is idempotent: merging a batch
-again after a failed run leaves the table unchanged. Each merge writes a new table version; the
-typed output is derived from the latest version.
+the stored songs and the new batch. ``max_by`` over a total order is idempotent: merging a batch
+again after a failed run leaves the table unchanged.
+
+Songs lie in buckets by the hash of their key. A merge reads and rewrites only the buckets that the batch has songs
+in, and publishes them together, so a small batch costs little however long the table is, and a failed one changes nothing.
 """
 
 from __future__ import annotations
@@ -13,25 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklink.plans.chart import latest_lines, normalized_lines, raw_chart, type_latest
-from tracklink.session import fresh_folder
+from tracklink.session import fresh_folder, materialize
+from tracklink.sources.published import new_version, publish, published
+from tracklink.sources.tables import CHART_ROWS
 
 BATCHES = 4
+#: Buckets of a new song table; an existing table keeps its own number.
+BUCKETS = 32
 
 
-def merge_batch(previous: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
-    """Song table after merging raw chart lines ``batch_raw`` into ``previous`` (or an empty table)."""
-    incoming = latest_lines(normalized_lines(batch_raw))
-    if previous is None:
-        return incoming
-    return latest_lines(previous.unionByName(incoming))
+def merge_into(folder: str, batch_raw: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """Merge raw chart lines into the song table at ``folder``; returns the buckets rewritten."""
+    spark = batch_raw.sparkSession
+    stored = published(spark, folder)
+    if stored:
+        buckets = int(next(iter(stored)).partition("/")[2])
+    bucket = F.pmod(F.xxhash64("title", "performer"), F.lit(buckets)).cast("int")
+    incoming = materialize(latest_lines(normalized_lines(batch_raw)))
+    touched = sorted(r[0] for r in incoming.select(bucket).distinct().collect())
+    if not touched:
+        return touched
+    names = {b: f"{b}/{buckets}" for b in touched}
+    merged = incoming
+    if old := [stored[n] for n in names.values() if n in stored]:
+        merged = latest_lines(spark.read.schema(incoming.schema).parquet(*old).unionByName(incoming))
+    version = new_version(folder)
+    # Rows of a bucket meet in one task, which writes one file.
+    merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(version)
+    own = version.rpartition("/")[2]
+    kept = {n: path[len(folder) + 1:] for n, path in stored.items()}
+    publish(spark, folder, kept | {n: f"{own}/bucket={b}" for b, n in names.items()})
+    return touched
 
 
-def merge_into(folder: str, version: int, batch_raw: DataFrame) -> int:
-    """Merge a batch into the table at ``folder``; writes version ``version`` and returns it."""
-    spark = batch_raw.sparkSession
-    previous = spark.read.parquet(f"{folder}/v={version - 1}") if version > 0 else None
-    merge_batch(previous, batch_raw).write.mode("overwrite").parquet(f"{folder}/v={version}")
-    return version
+def songs(spark: SparkSession, folder: str) -> DataFrame:
+    """The song table at ``folder``: the winning raw line of each song."""
+    schema = latest_lines(normalized_lines(spark.createDataFrame([], CHART_ROWS))).schema
+    parts = published(spark, folder)
+    return spark.read.schema(schema).parquet(*parts.values()) if parts else spark.createDataFrame([], schema)
 
 
 def line_batches(raw: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
@@ -52,7 +73,6 @@ def line_batches(raw: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
 def chart_latest_upsert(spark: SparkSession, root: str, batches: int = BATCHES) -> DataFrame:
     """The cleaned chart maintained by merging chart lines batch by batch."""
     folder = fresh_folder(spark, "chart_songs")
-    version = -1
     for batch in line_batches(raw_chart(spark, root), batches):
-        version = merge_into(folder, version + 1, batch)
-    return type_latest(spark.read.parquet(f"{folder}/v={version}"))
+        merge_into(folder, batch)
+    return type_latest(songs(spark, folder))
