@@ -10,7 +10,7 @@ adaptive execution splits a hub's edges over several tasks only where the other
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklink.session import materialize
@@ -37,35 +37,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(to_min.unionByName(self_to_min))
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal: one full outer join, stopped at the first difference."""
-    left = a.select("u", "v", F.lit(True).alias("__a"))
-    right = b.select("u", "v", F.lit(True).alias("__b"))
-    diff = left.join(right, ["u", "v"], "full_outer").filter(F.col("__a").isNull() | F.col("__b").isNull())
-    return diff.limit(1).count() == 0
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node is the smallest of its neighbours or has one neighbour only, a smaller one."""
+    lower, higher = F.count_if(F.col("v") < F.col("u")), F.count_if(F.col("v") > F.col("u"))
+    nodes = edges.groupBy("u").agg(lower.alias("lower"), higher.alias("higher"))
+    return nodes.filter("lower > 1 or (lower = 1 and higher > 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns ``u``, ``v``; numbers or texts).
 
-    The component id is the smallest node id of the component.
+    The component id is the smallest node id of the component. Rounds end once every component is a star around it.
     """
     current = materialize(_symmetric(edges))
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(materialize(_large_star(current))))
-        stable = _same_edges(current, nxt)
-        current = nxt
-        if stable:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return current.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component")).withColumnRenamed(
-        "u", "node")
-
-
-def star_edges(nodes: DataFrame, node: str, key) -> DataFrame:
-    """Edges from every node to the smallest node sharing ``key``: a star per key, never all pairs."""
-    keyed = nodes.select(F.col(node).alias("__n"), key.alias("__k")).filter(F.col("__k").isNotNull())
-    hub = materialize(keyed.groupBy("__k").agg(F.min("__n").alias("__hub")))
-    return (keyed.join(hub, "__k").filter(F.col("__n") != F.col("__hub"))
+        if _all_stars(current):
+            return current.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component")).withColumnRenamed("u", "node")
+        current = materialize(_small_star(materialize(_large_star(current))))
+    raise RuntimeError("connected components did not converge")
+
+
+def star_edges(nodes: DataFrame, node: str, *keys: Column) -> DataFrame:
+    """Edges from every node to the smallest node with the same value of one of the ``keys``: stars, never all pairs.
+
+    The keys have one type and are read together; NULL links nothing, nor do equal values of different keys.
+    """
+    keyed = nodes.select(F.col(node).alias("__n"), F.posexplode(F.array(*keys)).alias("__which", "__k")).filter(F.col("__k").isNotNull())
+    hub = materialize(keyed.groupBy("__which", "__k").agg(F.min("__n").alias("__hub"), F.count(F.lit(1)).alias("__rows")).filter("__rows > 1"))
+    return (keyed.join(hub, ["__which", "__k"]).filter(F.col("__n") != F.col("__hub"))
             .select(F.col("__n").alias("u"), F.col("__hub").alias("v")))

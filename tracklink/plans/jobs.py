@@ -32,8 +32,8 @@ def chart_cleaning_job(spark: SparkSession, root: str) -> DataFrame:
     stamp, base = run_stamp(spark), _base(spark, "chart_cleaning")
     raw = chart.raw_chart(spark, root)
     snapshot_sink(chart.utf8_audit(raw), f"{base}/utf8_audit", stamp)
-    snapshot_sink(chart.sorted_snapshot(raw), f"{base}/sorted_snapshot", stamp)
-    return _write_and_read(chart.clean_chart(raw), f"{base}/latest_clean", stamp)
+    lines = _write_and_read(chart.sorted_snapshot(raw), f"{base}/sorted_snapshot", stamp)
+    return _write_and_read(chart.type_latest(chart.latest_lines(lines)), f"{base}/latest_clean", stamp)
 
 
 def chart_quarantine_job(spark: SparkSession, root: str) -> DataFrame:

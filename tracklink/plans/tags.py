@@ -10,6 +10,9 @@ place within its tag from a running total over the pages' track counts. Jobs tha
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -267,14 +270,13 @@ def harvest_resume_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def identity_components(rows: DataFrame) -> DataFrame:
     """Rows grouped into recordings by any shared url, mbid or folded (name, artist_name), transitively."""
-    # Read four times (three star-edge keys and the labelling): checkpointed once.
     nodes = materialize(rows.select((F.col("seq") * 1000 + F.col("pos")).alias("row_id"), "url", "mbid", "name",
                                     "artist_name"))
-    both_named = is_present(F.col("name")) & is_present(F.col("artist_name"))
-    edges = (star_edges(nodes, "row_id", F.when(is_present(F.col("url")), F.col("url")))
-             .unionByName(star_edges(nodes, "row_id", F.when(is_present(F.col("mbid")), F.col("mbid"))))
-             .unionByName(star_edges(nodes, "row_id", F.when(both_named, F.struct(
-                 F.lower(F.col("name")).alias("n"), F.lower(F.col("artist_name")).alias("a"))))))
+
+    def key(*values: Column) -> Column:
+        return F.when(reduce(and_, map(is_present, values)), F.array(*values))
+
+    edges = star_edges(nodes, "row_id", key(F.col("url")), key(F.col("mbid")), key(F.lower("name"), F.lower("artist_name")))
     comp = connected_components(edges)
     labelled = nodes.select("row_id").join(comp, nodes.row_id == comp.node, "left").select(
         "row_id", F.coalesce(F.col("component"), F.col("row_id")).alias("component"))
