@@ -42,6 +42,17 @@ def test_stream_reads_a_folder_of_files_and_only_new_ones_later(spark):
     assert (land(9), land(4)) == (9, 13)
 
 
+def test_small_files_share_a_batch_and_large_ones_do_not(spark):
+    root, schema = fresh_folder(spark, "landed"), spark.createDataFrame([], SCHEMAS["track_calls"]).schema
+    rows = spark.range(12).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    rows.repartition(6).write.parquet(f"{root}/track_calls.parquet")
+    for limit, batches in (({}, 1), ({"bytes_per_batch": 1}, 6)):
+        seen = []
+        run_available(stream_table(spark, root, "track_calls", **limit), lambda batch, _: seen.append(batch.count()),
+                      f"{root}/checkpoint-{batches}", "append")
+        assert (len(seen), sum(seen)) == (batches, 12)
+
+
 def test_whole_numbers_are_exact(spark):
     cases = {"3": 3, "3.0": 3, "3.": 3, " 7 ": 7, "-2.00": -2, "1e1": 10, "1.5e1": 15, ".0": 0, "0e5": 0, "3.00000000001": None, "1e-11": None,
              "1e-400": None, "x": None, "": None, "NaN": None, "99999999999999999999": None, "9223372036854775807": 9223372036854775807}
