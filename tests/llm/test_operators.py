@@ -117,6 +117,15 @@ def test_many_short_near_copies_are_compared_in_bounded_memory(spark):
     assert pairs == n * (n - 1) // 2 and peak < 16 * n * n
 
 
+def test_forests_of_alike_texts_repeat_the_same_links():
+    found = set()
+    for order in itertools.permutations([5, 2, 9, 4]):
+        ids = np.array([*order, 1])  # the last one is linked with none
+        forest = near_dedup._forest(ids, np.array([0, 0, 0, 0, 4]))
+        found |= set(zip(forest.column("u").to_pylist(), forest.column("v").to_pylist()))
+    assert found == {(5, 2), (9, 2), (4, 2)}
+
+
 def test_one_of_each_group_keeps_columns(docs, rows):
     kept = near_dedup.one_of_each_group(docs)
     _, group = brute_components(rows, 5)

@@ -173,8 +173,16 @@ def _starts(table: pa.Table, columns: tuple[str, ...]) -> np.ndarray:
 
 
 def _forest(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    child = np.flatnonzero(label != np.arange(len(label)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[child]), pa.array(ids[label[child]])], names=["u", "v"])
+    """Links of every id with the smallest one of its tree.
+
+    Alike texts share many keys. With the smallest id as root, trees of different keys repeat the same few links, of which
+    one is kept, instead of adding new ones with every key.
+    """
+    root = ids.copy()
+    np.minimum.at(root, label, ids)
+    root = root[label]
+    child = np.flatnonzero(ids != root)
+    return pa.RecordBatch.from_arrays([pa.array(ids[child]), pa.array(root[child])], names=["u", "v"])
 
 
 TILE = ("group", "left", "right")
