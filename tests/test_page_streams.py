@@ -6,6 +6,7 @@ import random
 import subprocess
 import sys
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -71,3 +72,31 @@ def test_walks_need_no_import_of_the_package(tmp_path):
     script = "import pickle, sys; print(type(pickle.load(open('walk', 'rb'))).__name__, 'tracklink' in sys.modules)"
     found = subprocess.run([sys.executable, "-P", "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, capture_output=True, text=True)
     assert found.stdout.split() == ["PageWalk", "False"], found.stderr
+
+
+def test_a_new_walk_reads_no_state():
+    """Pages made up for the test; the state counts what is asked of it."""
+    class State(dict):
+        asked = 0
+
+        def containsKey(self, key):
+            self.asked += 1
+            return key in self
+
+        def getValue(self, key):
+            self.asked += 1
+            return self[key]
+
+        updateValue = dict.__setitem__
+        exists = lambda self: 0 in self
+        get = lambda self: self[0]
+        update = lambda self, value: self.__setitem__(0, value)
+
+    walk = page_streams.PageWalk()
+    walk.pages, walk.reached = State(), State()
+    rows = pd.DataFrame([(page, page, True, page == 4) for page in (2, 1, 4, 3, 5)], columns=["page", "seq", "usable", "last"])
+    assert [len(part) for part in walk.handleInputRows(("w",), iter([rows]), None)] == [4]
+    assert walk.pages.asked == 0 and walk.reached[0] == (4,)
+    retry = pd.DataFrame([(2, 9, False, False)], columns=rows.columns)
+    (changes,) = walk.handleInputRows(("w",), iter([retry]), None)
+    assert changes["page"].tolist() == [2, 3, 4] and changes["seq"].isna().all()

@@ -40,31 +40,38 @@ class PageWalk(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[dict]:
         import pandas as pd
 
-        changed = set()
+        # A walk seen for the first time has nothing to read, and no page is read or written twice.
+        new_walk = not self.reached.exists()
+        known, changed = {}, set()
+
+        def look(page: int) -> tuple | None:
+            if page not in known:
+                known[page] = None if new_walk or not self.pages.containsKey((page,)) else self.pages.getValue((page,))
+            return known[page]
+
         for batch in rows:
             for row in batch.itertuples():
-                page = (int(row.page),)
-                if not self.pages.containsKey(page) or self.pages.getValue(page)[0] < row.seq:
-                    self.pages.updateValue(page, (int(row.seq), bool(row.usable), bool(row.last)))
-                    changed.add(page[0])
-        before = self.reached.get()[0] if self.reached.exists() else 0
+                page, old = int(row.page), look(int(row.page))
+                if old is None or old[0] < row.seq:
+                    known[page] = (int(row.seq), bool(row.usable), bool(row.last))
+                    changed.add(page)
+        for page in changed:
+            self.pages.updateValue((page,), known[page])
+        before = 0 if new_walk else self.reached.get()[0]
         # Of the pages walked before, only changed ones can end the walk earlier.
         now = before
         for page in changed:
             if page <= before:
-                _, usable, last = self.pages.getValue((page,))
+                _, usable, last = known[page]
                 now = min(now, page - 1 if not usable else page if last else before)
-        while not self._ends(now) and self.pages.containsKey((now + 1,)) and self.pages.getValue((now + 1,))[1]:
+        while not (now > 0 and look(now)[2]) and look(now + 1) and look(now + 1)[1]:
             now += 1
             changed.add(now)
         self.reached.update((now,))
-        found = [(key[0], page, self.pages.getValue((page,))[0]) for page in sorted(changed) if page <= now]
+        found = [(key[0], page, look(page)[0]) for page in sorted(changed) if page <= now]
         found += [(key[0], page, None) for page in range(now + 1, before + 1)]
         yield pd.DataFrame(found, columns=["walk", "page", "seq"]).astype({"page": "int32", "seq": "Int64"})
 
-    def _ends(self, page: int) -> bool:
-        return page > 0 and self.pages.getValue((page,))[2]
-
     def close(self) -> None:
         pass
 
