@@ -103,3 +103,12 @@ def test_recommendations_with_ties_and_strangers(spark):
     found = recommend.recommended(spark.createDataFrame(rows, "playlist_id string, id string")).collect()
     assert set(map(tuple, found)) == recommendations(rows)
     assert recommend.recommended(spark.createDataFrame([], "playlist_id string, id string")).collect() == []
+
+
+def test_recommendations_score_numbers_instead_of_texts(spark, monkeypatch):
+    seen, shared = [], recommend.shared_members
+    monkeypatch.setattr(recommend, "shared_members", lambda rows, *names: seen.extend(t for _, t in rows.dtypes) or shared(rows, *names))
+    rows = [("p", "x"), ("q", "x"), ("q", "é"), ("q", "Z"), ("q", "a")]
+    found = recommend.recommended(spark.createDataFrame(rows, "playlist_id string, id string")).collect()
+    assert sorted(map(tuple, found)) == [("p", 1, "Z", 1), ("p", 2, "a", 1), ("p", 3, "é", 1)]
+    assert seen == ["bigint", "bigint"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklink.functions.text import is_present
+from tracklink.operators.ordering import dense_position
 from tracklink.operators.overlap import shared_members
 from tracklink.plans.playlists import playlist_flat
 from tracklink.session import materialize
@@ -19,18 +20,22 @@ def recommended(items: DataFrame, kept: int = KEPT) -> DataFrame:
     A track's score is the sum, over the other playlists that hold it, of the tracks they share with this one. Equal scores
     are ordered by track id. Repeated rows count once; rows without an id are left out.
     """
-    held = materialize(items.select("playlist_id", F.col("id").alias("track_id")).filter(is_present(F.col("track_id"))).distinct())
-    shared = materialize(shared_members(held, "playlist_id", "track_id"))
-    near = shared.select(F.col("a").alias("playlist_id"), F.col("b").alias("other"), "shared").unionByName(
-        shared.select(F.col("b").alias("playlist_id"), F.col("a").alias("other"), "shared"))
-    # Scores are summed within each task before they are shuffled.
-    scores = near.join(held.select(F.col("playlist_id").alias("other"), "track_id"), "other").groupBy("playlist_id", "track_id").agg(
+    # Scores are many more than rows, so playlists and tracks go by number there. Numbers follow the order of the ids.
+    names = materialize(items.select("playlist_id", F.col("id").alias("track_id")).filter(is_present(F.col("track_id"))).distinct())
+    playlists, tracks = (materialize(dense_position(names.select(c).distinct(), [c], n)) for c, n in (("playlist_id", "playlist"), ("track_id", "track")))
+    held = materialize(names.join(playlists, names["playlist_id"].eqNullSafe(playlists["playlist_id"])).join(tracks, "track_id").select("playlist", "track"))
+    shared = materialize(shared_members(held, "playlist", "track"))
+    near = shared.select(F.col("a").alias("playlist"), F.col("b").alias("other"), "shared").unionByName(
+        shared.select(F.col("b").alias("playlist"), F.col("a").alias("other"), "shared"))
+    # Few small rows make very many scores, so they are dealt to all cores. Scores are summed within each task before they are shuffled.
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    scores = near.repartition(cores, "other").join(held.select(F.col("playlist").alias("other"), "track"), "other").groupBy("playlist", "track").agg(
         F.sum("shared").alias("score"))
-    new = scores.join(held, ["playlist_id", "track_id"], "left_anti")
+    new = scores.join(held, ["playlist", "track"], "left_anti")
     # Spark keeps only the first rows of each playlist in every task before it ranks them.
-    best = Window.partitionBy("playlist_id").orderBy(F.desc("score"), "track_id")
-    return new.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= kept).select(
-        "playlist_id", "position", "track_id", "score")
+    best = Window.partitionBy("playlist").orderBy(F.desc("score"), "track")
+    chosen = new.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= kept)
+    return chosen.join(playlists, "playlist").join(tracks, "track").select("playlist_id", "position", "track_id", "score")
 
 
 def playlist_recommendations(spark: SparkSession, root: str) -> DataFrame:
