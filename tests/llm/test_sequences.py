@@ -202,3 +202,22 @@ def test_periodic_runs(spark):
             expected[doc_id, tuple(runs), " ".join(w for k, w in enumerate(words) if k not in repeated)] += 1
         assert Counter((r["doc_id"], tuple(map(tuple, r["runs"])), r["collapsed"]) for r in found.collect()) == expected
     assert periodic.periodic_runs(frame(spark, texts).limit(0)).collect() == []
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    """Words made up for the test: 600,000 in four parts, then the first part again."""
+    from tracklink.llm.token_files import WordIds
+
+    encoded = []
+
+    def encode(self, words):
+        encoded.append(len(words))
+        self.known.update(dict.fromkeys(words, b"\1\0\0\0"))
+
+    monkeypatch.setattr(WordIds, "_encode_letters", encode)
+    monkeypatch.setattr(WordIds, "_encode_any", encode)
+    words = WordIds.__new__(WordIds)
+    words.known, words.older = {}, {}
+    for part in (0, 1, 2, 3, 0):
+        words.of([" ".join(f"w{n}" for n in range(part * 150_000, (part + 1) * 150_000))], b"")
+    assert sum(encoded) <= 600_000 + 5
